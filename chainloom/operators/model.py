@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from chainloom.functions import grams as G
 from chainloom.functions.text import END
 from chainloom.operators import ngrams as NG
-from chainloom.operators.ids import dense_ids, first_seen
+from chainloom.operators.ids import dense_ids
+from chainloom.operators.ngrams import first_seen
 from chainloom.sources.store import Model
 
 

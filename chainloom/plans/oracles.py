@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) that states what some jobs return.
+
+Each query reads the input tables as views named after them. Tests compare a
+job's rows with its SQL; jobs whose result SQL cannot state have no entry.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
