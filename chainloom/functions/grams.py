@@ -42,7 +42,7 @@ def key_first(key: Column) -> Column:
 
 def key_prefix(key: Column, n: Column) -> Column:
     """Key of the gram without its last token (empty string for a unigram)."""
-    return F.substring_index(key, SEP, n - 1)
+    return F.call_function("substring_index", key, F.lit(SEP), (n - 1).cast("int"))
 
 
 def reverse_key(key: Column) -> Column:

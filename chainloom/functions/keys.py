@@ -55,5 +55,5 @@ def cast_post_date(field: Column) -> Column:
     )
     offset_minutes = sign * (zone_hours * 60 + zone_minutes)
     zone_ok = (zone_hours <= 23) & (zone_minutes <= 59)
-    utc = F.timestampadd("MINUTE", -offset_minutes, local)
+    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(trimmed.rlike(DATE_SHAPE) & zone_ok, utc)

@@ -88,3 +88,13 @@ def read_model_table(spark: SparkSession, path: str, role: str) -> DataFrame:
 def positions_deduplicated(posts_token: DataFrame) -> DataFrame:
     """Positions with one row per ``(post_seq, rnk)``; stored copies collapse."""
     return posts_token.dropDuplicates(["post_seq", "rnk"])
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A pattern matching table ``name`` whether it is one file or a folder.
+
+    File streams need a folder or a pattern; a bracketed last letter is a
+    pattern that matches exactly the table's own path.
+    """
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
