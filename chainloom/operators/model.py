@@ -203,6 +203,23 @@ def ranked_last_lines(valid: DataFrame, last: DataFrame) -> DataFrame:
     ).select("post_id", (F.col("pos") + 1).cast("int").alias("rnk"), "ttext")
 
 
+def ranked_latest_tokens(valid: DataFrame) -> DataFrame:
+    """``post_id, rnk, ttext``: per rank, the token of the latest line reaching that rank.
+
+    Loading line by line overwrites ranks 1..k+1 of a post each time, so a
+    rank keeps the token of the last line long enough to reach it, and a
+    shorter revision leaves the tail of an earlier, longer one. ``max_by``
+    aggregates partially before the shuffle, so a post with many revisions
+    is combined map-side rank by rank.
+    """
+    exploded = valid.select(
+        "post_id", "ord", F.posexplode(F.array_append("tokens", F.lit(END))).alias("pos", "ttext")
+    )
+    return exploded.groupBy("post_id", (F.col("pos") + 1).cast("int").alias("rnk")).agg(
+        F.max_by("ttext", "ord").alias("ttext")
+    )
+
+
 def upsert_positions(
     posts_token: DataFrame, ranked: DataFrame, posts_out: DataFrame, token_all: DataFrame
 ) -> DataFrame:
@@ -268,8 +285,8 @@ def fold(
         changed["token"] = token_all
 
     if spec.posts:
-        posts_out, last = upsert_posts(model.posts, valid)
-        ranked = ranked_last_lines(valid, last)
+        posts_out, _ = upsert_posts(model.posts, valid)
+        ranked = ranked_latest_tokens(valid)
         changed["posts"] = posts_out
         changed["posts_token"] = upsert_positions(model.posts_token, ranked, posts_out, token_all)
     return FoldResult(changed=changed, records=recs, persisted=persisted)
