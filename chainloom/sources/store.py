@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainloom.sources.tables import SOURCE_TABLES, read_model_table, table_path
+from chainloom.sources.tables import MODEL_SCHEMAS, SOURCE_TABLES, read_model_table, table_path
 
 ROLES = ("token", "node", "posts", "posts_token")
 GRAMS_SCHEMA = T.StructType(
@@ -172,3 +172,17 @@ class ModelStore:
         if manifest is None:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return manifest
+
+
+def init_model(spark: SparkSession) -> Model:
+    """An empty model: the three seed tokens and the three seed nodes.
+
+    Tokens 0, 1 and 2 are ``''``, ``<END>`` and ``<BEG>``. Node 0 is the shared
+    root; nodes 1 and -1 are the forward and reverse roots, labelled with
+    ``<END>`` and ``<BEG>``. Learned tokens and nodes start after these.
+    """
+    token = spark.createDataFrame([(0, "", 0, 0), (1, "<END>", 0, 0), (2, "<BEG>", 0, 0)], MODEL_SCHEMAS["token"])
+    node = spark.createDataFrame([(0, 0, 0, 0, 0), (1, 0, 1, 0, 0), (-1, 0, 2, 0, 0)], MODEL_SCHEMAS["node"])
+    posts = spark.createDataFrame([], MODEL_SCHEMAS["posts"])
+    posts_token = spark.createDataFrame([], MODEL_SCHEMAS["posts_token"])
+    return Model(token=token, node=node, posts=posts, posts_token=posts_token)
