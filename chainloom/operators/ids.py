@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainloom.session import checkpoint_root, shuffle_partitions
+from chainloom.session import materialize, shuffle_partitions
 
 _PART = "_dense_part"
 _LOCAL = "_dense_local"
@@ -31,18 +31,19 @@ def dense_ids(
     literal or a column of a one-row frame folded in as a literal-like value.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     parts = num_partitions or shuffle_partitions(spark)
-    numbered = (
+    # Partition ids and positions are fixed once, in a written table, so the
+    # offsets and the rows they shift always agree.
+    numbered = materialize(
         df.repartitionByRange(parts, *cols)
         .sortWithinPartitions(*cols)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(
             _LOCAL,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
-        )
-        .checkpoint(eager=True)
+        ),
+        "dense-ids",
     )
     # One row per partition: the bound on what is broadcast is the partition count.
     offsets = (

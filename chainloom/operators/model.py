@@ -150,7 +150,7 @@ def _train_grams(model: Model, train: DataFrame, spec: ModeSpec, token_all: Data
             "tok",
             F.col("add").alias("myval"),
         )
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     increments = touched.filter(F.col("seq").isNotNull()).select("seq", "add")
     node_out = (
         model.node.join(increments, "seq", "left")
@@ -165,7 +165,7 @@ def _train_grams(model: Model, train: DataFrame, spec: ModeSpec, token_all: Data
     ends = touched.groupBy(G.key_last(F.col("key")).alias("ttext")).agg(
         F.sum("add").alias("_radd"), F.count_if(F.col("seq").isNull()).alias("_nadd")
     )
-    return merged, node_out, grams_out, ends
+    return merged, new_nodes, node_out, grams_out, ends
 
 
 def upsert_posts(posts: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -268,8 +268,8 @@ def fold(
         token_all = model.token.unionByName(fresh_tokens)
 
     if trains:
-        merged, node_out, grams_out, ends = _train_grams(model, train, spec, token_all, max_n)
-        persisted.append(merged)
+        merged, new_nodes, node_out, grams_out, ends = _train_grams(model, train, spec, token_all, max_n)
+        persisted.extend([merged, new_nodes])
         token_all = (
             token_all.join(ends, "ttext", "left")
             .select(

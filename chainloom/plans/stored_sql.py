@@ -63,12 +63,14 @@ SELECT ttext, count(DISTINCT post_seq)::BIGINT AS posts, count(*)::BIGINT AS occ
 
 TOKEN_POSTINGS = f"""WITH {_TERMS}
 SELECT l.ttext, p.post_id, pp.rnk
-FROM post_positions pp JOIN lex_entries l ON l.seq = pp.tok_id JOIN terms t ON t.ttext = l.ttext
+FROM (SELECT DISTINCT ON (post_seq, rnk) * FROM post_positions) pp
+JOIN lex_entries l ON l.seq = pp.tok_id JOIN terms t ON t.ttext = l.ttext
 LEFT JOIN post_registry p ON p.seq = pp.post_seq"""
 
 POSTINGS_AT_RANK = f"""WITH {_TERMS}
 SELECT l.ttext, p.post_id
-FROM post_positions pp JOIN lex_entries l ON l.seq = pp.tok_id JOIN terms t ON t.ttext = l.ttext
+FROM (SELECT DISTINCT ON (post_seq, rnk) * FROM post_positions) pp
+JOIN lex_entries l ON l.seq = pp.tok_id JOIN terms t ON t.ttext = l.ttext
 LEFT JOIN post_registry p ON p.seq = pp.post_seq WHERE pp.rnk = 1"""
 
 PHRASE_SEARCH = f"""WITH {_CURRENT},
