@@ -37,6 +37,11 @@ def top_previous_tokens(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return CH.top_children(grams(spark, tables_dir), -1, k, "previous")
 
 
+def context_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dir, context, children, total, entropy``: next-token entropy of every stored context."""
+    return CH.context_entropy(grams(spark, tables_dir))
+
+
 def model_symmetry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``gram, fwd_cnt, rev_cnt`` where a forward count differs from its mirror's."""
     return CH.symmetry_check(grams(spark, tables_dir))

@@ -17,6 +17,14 @@ SELECT k.dir::INTEGER AS dir, k.context, k.nxt AS next, k.cnt::BIGINT AS cnt, to
        CASE WHEN tot.t > 0 THEN k.cnt / tot.t END AS prob
 FROM kids k JOIN tot ON tot.dir = k.dir AND tot.context = k.context"""
 
+CONTEXT_ENTROPY = f"""WITH RECURSIVE {_CHILDREN},
+agg AS (SELECT dir, context, count(*) AS children, sum(cnt) AS total,
+               sum(CASE WHEN cnt > 0 THEN cnt * ln(cnt) ELSE 0 END) AS s
+        FROM kids GROUP BY dir, context)
+SELECT dir::INTEGER AS dir, context, children::BIGINT AS children, total::BIGINT AS total,
+       CASE WHEN total <= 0 THEN NULL WHEN children = 1 THEN 0.0 ELSE ln(total) - s / total END AS entropy
+FROM agg"""
+
 TOP_NEXT_TOKENS = f"""WITH RECURSIVE {_CHILDREN},
 r AS (SELECT context, row_number() OVER (PARTITION BY context ORDER BY cnt DESC, nxt ASC) AS rank, nxt, cnt
       FROM kids WHERE dir = 1)
@@ -58,8 +66,9 @@ CURRENT_POST_TEXT = f"""WITH {_CURRENT}
 SELECT post_id, post_date, tokens, n_tail FROM current"""
 
 POSTS_PER_TOKEN = f"""WITH {_CURRENT},
-u AS (SELECT post_seq, unnest(tokens) AS ttext FROM current)
-SELECT ttext, count(DISTINCT post_seq)::BIGINT AS posts, count(*)::BIGINT AS occurrences FROM u GROUP BY ttext"""
+u AS (SELECT t.post_seq, unnest(t.tokens) AS ttext FROM texts t WHERE t.post_seq IN (SELECT seq FROM post_registry))
+SELECT ttext, count(DISTINCT post_seq)::BIGINT AS posts, count(*)::BIGINT AS occurrences
+FROM u WHERE ttext IS NOT NULL GROUP BY ttext"""
 
 TOKEN_POSTINGS = f"""WITH {_TERMS}
 SELECT l.ttext, p.post_id, pp.rnk
