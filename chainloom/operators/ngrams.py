@@ -211,14 +211,17 @@ def keep_known_grams(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The counts of grams whose every token is a ``vocabulary.ttext``.
 
     Grams are counted over the unmodified sequences first, so removing a
-    gram never makes the neighbours of an unknown token adjacent.
+    gram never makes the neighbours of an unknown token adjacent. Each gram's
+    tokens are matched against the vocabulary and the gram is kept when all
+    ``n`` match; its other columns ride along, so the counts are computed
+    once.
     """
-    elements = counts.select("key", "n", F.explode(G.key_gram(F.col("key"))).alias("ttext"))
-    known = elements.join(vocabulary.select("ttext").distinct(), "ttext", "left_semi")
-    complete = (
-        known.groupBy("key", "n")
+    cols = counts.columns
+    elements = counts.select(*cols, F.explode(G.key_gram(F.col("key"))).alias("_tok"))
+    known = elements.join(vocabulary.select(F.col("ttext").alias("_tok")).distinct(), "_tok", "left_semi")
+    return (
+        known.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_hits"))
         .filter(F.col("_hits") == F.col("n"))
-        .select("key")
+        .select(*cols)
     )
-    return counts.join(complete, "key", "left_semi")
