@@ -12,7 +12,7 @@ from chainloom.operators import records as R
 from chainloom.operators.model import merge_grams, new_vocabulary, ranked_last_lines, upsert_positions, upsert_posts
 from chainloom.operators.ids import dense_ids
 from chainloom.plans.common import load
-from chainloom.session import new_work_path
+from chainloom.session import materialize, new_work_path
 from chainloom.sources.store import source_model
 from chainloom.sources.tables import read_table
 
@@ -22,14 +22,19 @@ def feed(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> Data
     return load(spark, tables_dir, "post_feed", spread_rows)
 
 
-def keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed keyed records, tokenized and padded, with cast keys and ``batch_no``."""
-    return NG.with_padded(NG.tokenize_records(R.keyed_records(feed(spark, tables_dir))))
+def keyed_records(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
+    """Well-formed keyed records, tokenized and padded, with cast keys and ``batch_no``.
+
+    With ``reuse`` the records are tokenized once and written as a table
+    under the checkpoint folder, for jobs that read them in several branches.
+    """
+    recs = NG.with_padded(NG.tokenize_records(R.keyed_records(feed(spark, tables_dir))))
+    return materialize(recs, "keyed-records") if reuse else recs
 
 
-def valid_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_posts(spark: SparkSession, tables_dir: str, reuse: bool = False) -> DataFrame:
     """Keyed records whose id and date both cast."""
-    return keyed_records(spark, tables_dir).filter(F.col("key_ok"))
+    return keyed_records(spark, tables_dir, reuse).filter(F.col("key_ok"))
 
 
 def split_post_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +153,7 @@ def assign_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _merged(spark: SparkSession, tables_dir: str):
     model = source_model(spark, tables_dir)
-    recs = keyed_records(spark, tables_dir)
+    recs = keyed_records(spark, tables_dir, reuse=True)
     counts = NG.forward_counts_first_seen(recs, NG.order_bounds(recs))
     delta = NG.mirror(counts)
     return model, merge_grams(model.flat_grams(), delta)
@@ -216,7 +221,7 @@ def upsert_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``post_seq, rnk, tok_id`` after overwriting each post's ranks from its last line."""
     model = source_model(spark, tables_dir)
-    valid = valid_posts(spark, tables_dir)
+    valid = valid_posts(spark, tables_dir, reuse=True)
     token_all = model.token.unionByName(new_vocabulary(model.token, valid, NG.order_bounds(valid)))
     posts_out, last = upsert_posts(model.posts, valid)
     ranked = ranked_last_lines(valid, last)
@@ -227,11 +232,11 @@ def growth_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: records, forward occurrences, and tokens and forward grams new to the model."""
     model = source_model(spark, tables_dir)
     stored_fwd = model.flat_grams().filter(F.col("dir") == 1).select("key")
-    return FD.growth_by_batch(keyed_records(spark, tables_dir), model.token, stored_fwd)
+    return FD.growth_by_batch(keyed_records(spark, tables_dir, reuse=True), model.token, stored_fwd)
 
 
 def _split_last_batch(spark: SparkSession, tables_dir: str):
-    recs = keyed_records(spark, tables_dir)
+    recs = keyed_records(spark, tables_dir, reuse=True)
     last = recs.agg(F.max("batch_no").alias("b")).first()["b"]
     return recs.filter(F.col("batch_no") < last), recs.filter(F.col("batch_no") == last), last
 
