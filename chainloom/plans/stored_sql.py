@@ -62,6 +62,16 @@ current AS (SELECT p.post_id, p.post_date, p.seq AS post_seq, coalesce(t.tokens,
 _TERMS = """terms AS (SELECT ttext FROM (SELECT ttext FROM lex_entries WHERE seq > 2 ORDER BY rcnt DESC, ttext ASC LIMIT 50)
           UNION ALL SELECT '∅absent')"""
 
+# Breadth-first search keyed on the token: a token keeps the level that first reached it.
+TOKENS_REACHABLE_FROM_START = f"""WITH RECURSIVE {STORED_GRAMS_CTE},
+edges AS (SELECT DISTINCT gram[1] AS src, gram[2] AS dst FROM sg WHERE dir = 1 AND len(gram) = 2 AND myval > 0),
+reach(ttext, steps) USING KEY (ttext) AS (
+  SELECT DISTINCT dst, 1 FROM edges WHERE src = '<END>'
+  UNION
+  SELECT DISTINCT e.dst, r.steps + 1 FROM reach r JOIN edges e ON e.src = r.ttext
+  WHERE e.dst NOT IN (SELECT ttext FROM recurring.reach))
+SELECT ttext, steps::INTEGER AS steps FROM reach"""
+
 CURRENT_POST_TEXT = f"""WITH {_CURRENT}
 SELECT post_id, post_date, tokens, n_tail FROM current"""
 
