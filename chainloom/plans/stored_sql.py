@@ -153,3 +153,27 @@ SELECT ord, n_scored::INTEGER AS n_scored,
        CASE WHEN bool_and(coalesce(c_full, 0) > 0 AND coalesce(c_hist, 0) > 0)
             THEN sum(ln(c_full::DOUBLE / c_hist)) END AS logprob
 FROM scored GROUP BY ord, n_scored"""
+
+# Stupid back-off: the longest history (up to three tokens) whose extension and
+# itself have positive counts, scaled by 0.4 per shorter step; else add-one unigram.
+SCORE_LINES_BACKOFF = f"""WITH RECURSIVE {STORED_GRAMS_CTE},
+fwd AS (SELECT gram, myval FROM sg WHERE dir = 1),
+stats AS (SELECT greatest(coalesce(sum(myval), 0) + count(*), 1)::DOUBLE AS nv FROM fwd WHERE len(gram) = 1),
+lines AS (SELECT ord, {padded(lossless_tokens("line"))} AS s FROM text_lines),
+p AS (SELECT ord, s, unnest(generate_series(2, len(s))) AS i FROM lines),
+c AS (SELECT ord, i, s[i] AS w, least(i - 1, 3) AS avail, j, s[i - j : i - 1] AS h
+      FROM p, generate_series(1, 3) g(j) WHERE j <= i - 1),
+cj AS (SELECT c.ord, c.i, c.w, c.avail, c.j, num.myval AS cf, den.myval AS ch
+       FROM c LEFT JOIN fwd num ON num.gram = list_append(c.h, c.w) LEFT JOIN fwd den ON den.gram = c.h),
+best AS (SELECT ord, i, any_value(w) AS w, any_value(avail) AS avail,
+                max(j) FILTER (WHERE coalesce(cf, 0) > 0 AND coalesce(ch, 0) > 0) AS j
+         FROM cj GROUP BY ord, i),
+scored AS (SELECT b.ord, b.avail, coalesce(b.j, 0) AS j, u.myval AS uni,
+                  CASE WHEN b.j IS NOT NULL THEN x.cf::DOUBLE / x.ch
+                       ELSE (coalesce(u.myval, 0) + 1) / stats.nv END AS prob
+           FROM best b CROSS JOIN stats
+           LEFT JOIN cj x ON x.ord = b.ord AND x.i = b.i AND x.j = b.j
+           LEFT JOIN fwd u ON u.gram = [b.w])
+SELECT ord, count(*)::INTEGER AS n_scored, sum(ln(prob) + (avail - j) * ln(0.4)) AS logprob,
+       sum(avail - j)::BIGINT AS backoffs, count(*) FILTER (WHERE j = 0 AND uni IS NULL)::BIGINT AS unseen
+FROM scored GROUP BY ord"""
