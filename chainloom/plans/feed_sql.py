@@ -197,3 +197,24 @@ scored AS (SELECT coalesce(c.j, 0) AS context_len, c.pred = t.s[t.i] AS hit
 SELECT context_len::INTEGER AS context_len, count(*)::BIGINT AS predictions,
        count(*) FILTER (WHERE hit)::BIGINT AS correct
 FROM scored GROUP BY context_len"""
+
+# Interpolated model trained on the batches before the last: weights 0.1, 0.2,
+# 0.3, 0.4 for 0..3 tokens of history, renormalised over the histories a
+# position has; the 0-token term is the add-one unigram with one unknown slot.
+HELDOUT_PERPLEXITY = f"""WITH {_RECS},
+last AS (SELECT max(batch_no) AS b FROM recs_s),
+{occurrences_cte("tocc", "(SELECT s FROM recs_s, last WHERE batch_no < last.b)")},
+train AS (SELECT gram, count(*) AS cnt FROM tocc GROUP BY gram),
+stats AS (SELECT coalesce(sum(cnt), 0) AS n, count(*) AS v FROM train WHERE len(gram) = 1),
+test_p AS (SELECT ord, s, unnest(generate_series(2, len(s))) AS i FROM recs_s, last WHERE batch_no = last.b),
+c AS (SELECT ord, i, s[i] AS w, j, CASE WHEN j = 0 THEN [] ELSE s[i - j : i - 1] END AS h
+      FROM test_p, generate_series(0, 3) g(j) WHERE j <= i - 1),
+cj AS (SELECT c.ord, c.i, c.j, num.cnt AS cf, den.cnt AS ch
+       FROM c LEFT JOIN train num ON num.gram = list_append(c.h, c.w) LEFT JOIN train den ON den.gram = c.h),
+probs AS (SELECT ord, i, [0.1, 0.2, 0.3, 0.4][j + 1] AS lam,
+                 CASE WHEN j = 0 THEN (coalesce(cf, 0) + 1)::DOUBLE / (stats.n + stats.v + 1)
+                      WHEN ch > 0 THEN coalesce(cf, 0)::DOUBLE / ch ELSE 0.0 END AS p
+          FROM cj, stats),
+per AS (SELECT ord, i, sum(lam * p) / sum(lam) AS pp FROM probs GROUP BY ord, i)
+SELECT (SELECT b FROM last)::INTEGER AS batch_no, count(*)::BIGINT AS positions,
+       sum(ln(pp)) AS log_likelihood, exp(-sum(ln(pp)) / count(*)) AS perplexity FROM per"""
