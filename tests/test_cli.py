@@ -28,3 +28,18 @@ def test_cli_load_mode7_from_text_file(spark, capsys):
     # Running the same load again is recognised and publishes nothing new.
     main(["load", "--input", path, "--store", store, "--mode", "7", "--profile", "compat"])
     assert ModelStore(spark, store).latest().version == m.version
+
+
+def test_cli_stop_rule_ends_the_load_at_the_first_short_line(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="cli-stop-")
+    path = os.path.join(folder, "keyed.txt")
+    # Made-up feed: a good line, a line with one field, then another good line.
+    lines = ["1\t2020-01-01 10:00:00\ta b", "only one field", "2\t2020-01-02 10:00:00\tc d"]
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    store = os.path.join(folder, "store")
+    main(["load", "--input", path, "--store", store, "--mode", "4", "--on-short-line", "stop"])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert (report["total"], report["skipped"], report["loaded"]) == (1, 0, 1)
+    posts = ModelStore(spark, store).latest().posts.collect()
+    assert [r["post_id"] for r in posts] == [1]
