@@ -1,9 +1,8 @@
 """Spark session settings and shared work folders.
 
 Jobs that write (model versions, quarantine tables, streaming checkpoints,
-lineage checkpoints) put their files under the cluster's shared checkpoint
-folder, ``spark.checkpoint.dir``. The library never invents a machine-local
-folder: if the setting is missing it fails with a clear message.
+intermediate tables) put their files under the cluster's shared checkpoint
+folder, ``spark.checkpoint.dir``, never in a machine-local folder.
 """
 
 from __future__ import annotations
@@ -39,20 +38,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    ``DataFrame.checkpoint`` needs it too, so the SparkContext is pointed at
-    it when it is not already.
+    It is ``spark.checkpoint.dir``, or a folder under the session's warehouse
+    where that is unset; executors reach both. ``DataFrame.checkpoint`` needs
+    the folder too, so the SparkContext is pointed at it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
     if not root:
-        if current:
-            return current.rsplit("/", 1)[0]
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    if not current:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
