@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.llm import hyperminhash
+from chainloom.llm import hyperminhash, paragraphs
 from chainloom.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate component, on runs of two words at a similarity of 0.8."""
     return hyperminhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=2)
+
+
+def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of 20 words or more that has an exact or near copy, with its component."""
+    return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
