@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from chainloom.llm.components import connected_components
 from chainloom.llm.families import band_ties, in_blocks, verified_links
-from chainloom.llm.words import chunks, flat_texts, mix, shingles, word_hashes
+from chainloom.llm.lines import remove_lines
+from chainloom.llm.words import chunks, flat_texts, line_offsets, mix, shingles, word_hashes
 from chainloom.session import materialize
 
 BANDS, ROWS = 14, 3
@@ -29,14 +30,6 @@ MIN_WORDS = 20
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def line_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``m + 1`` offsets of the lines of all texts, line feeds included, and the ``n + 1`` bounds of each text's lines."""
-    breaks = np.flatnonzero(data == 10) + 1
-    starts = np.union1d(breaks, offsets)
-    bounds = np.searchsorted(starts, offsets)
-    return starts, bounds
-
-
 def minhash_bands(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Band values of each set of hashes ``values[bounds[i]:bounds[i + 1]]``, none of them empty."""
     out = np.empty((len(bounds) - 1, BANDS), np.uint64)
@@ -159,12 +152,7 @@ def repeated_paragraphs(
     )
 
 
-def remove_repeated_paragraphs(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines that ``repeated`` (see :func:`repeated_paragraphs`) does not keep."""
-    gone = repeated.filter("not kept").groupBy(id_col).agg(F.collect_set("line").alias("_gone"))
-    left = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (x, i) -> not array_contains(_gone, i)), '\\n')")
-    return (
-        docs.join(gone, id_col, "left")
-        .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left))
-        .select(*docs.columns)
-    )
+def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the paragraphs that repeat an earlier one."""
+    gone = repeated_paragraphs(docs, id_col, text_col).filter("not kept").withColumn("n_lines", F.lit(1))
+    return remove_lines(docs, gone, id_col, text_col)

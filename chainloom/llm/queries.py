@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.llm import hyperminhash, paragraphs
+from chainloom.llm import hyperminhash, line_chunks, line_rules, mixture, paragraphs
 from chainloom.sources.tables import read_table
 
 
@@ -16,3 +16,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of 20 words or more that has an exact or near copy, with its component."""
     return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is taken into a mix of 150% of the words, sources weighing 5, 2, 1 in turn."""
+    return mixture.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, lines judged first."""
+    return line_rules.judge_documents(read_table(spark, tables_dir, "documents")).drop("clean_text")
+
+
+def repeated_line_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of two lines or more that occurs more than once, place by place."""
+    return line_chunks.repeated_chunks(read_table(spark, tables_dir, "documents"))

@@ -83,16 +83,24 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, and the bounds of each text's words.
-
-    ``lower`` reads A-Z as a-z.
-    """
-    starts, ends, bounds = word_spans(data, offsets)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of the bytes of each span; ``lower`` reads A-Z as a-z."""
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * up[:-1], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), bounds
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, and the bounds of each text's words."""
+    starts, ends, bounds = word_spans(data, offsets)
+    return span_hashes(data, starts, ends, lower), bounds
+
+
+def line_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of all lines, line feeds included, and the ``n + 1`` bounds of each text's lines."""
+    starts = np.union1d(np.flatnonzero(data == 10) + 1, offsets)
+    return starts, np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
