@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainloom.llm import hyperminhash, line_chunks, line_rules, mixture, paragraphs
+from chainloom.llm import caps, hilbert, huffman, hyperminhash, line_chunks, line_rules, mixture, paragraphs, piece_bpe, toxicity
+from chainloom.session import new_work_path
 from chainloom.sources.tables import read_table
 
 
@@ -31,3 +32,31 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_line_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of two lines or more that occurs more than once, place by place."""
     return line_chunks.repeated_chunks(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, learnt from the labelled documents that are not held out."""
+    return toxicity.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in eight shards of nearly equal bytes along a Hilbert curve."""
+    return hilbert.shard_documents(read_table(spark, tables_dir, "documents"))
+
+
+def byte_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes decoded from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return piece_bpe.encode_documents(docs, piece_bpe.read_rank_file(), with_ids=False)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's links to vectors of its label at a cosine of 0.98, and its component."""
+    return caps.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place and checksum in Huffman-coded token files, read back from them."""
+    path = new_work_path(spark, "token-blocks")
+    huffman.store_documents(read_table(spark, tables_dir, "documents"), huffman.read_tokenizer(), path)
+    return huffman.read_blocks(spark, path)
