@@ -2,8 +2,9 @@
 
     python -m chainloom load --input LINES --store STORE [--model TABLES]
         [--mode 0-7] [--start S] [--on-short-line skip|stop] [--profile lossless|compat]
+        [--encoding utf-8|latin1] [--max-token-length N]
 
-``--input`` is a folder or file of UTF-8 text lines (one record per line; keyed
+``--input`` is a folder or file of text lines (one record per line; keyed
 modes expect ``id TAB date TAB text``). The first run of a store starts from
 the stored model in ``--model`` (a table folder with ``lex_entries``,
 ``chain_nodes``, ``post_registry`` and ``post_positions``) or, without it,
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chainloom.operators import records as R
 from chainloom.operators.model import MODES
-from chainloom.plans.loads import fold_and_publish
+from chainloom.plans.loads import fold_and_publish, input_mark
 from chainloom.session import build_session
 from chainloom.sources.store import ModelStore, init_model, source_model
 from chainloom.sources.text_files import read_text_lines
@@ -43,7 +44,7 @@ def load(args: argparse.Namespace) -> dict:
     spark = build_session(app_name="chainloom-load")
     store = ModelStore(spark, args.store)
     base = _base_model(spark, store, args.model)
-    lines = read_text_lines(spark, args.input)
+    lines = read_text_lines(spark, args.input, args.encoding)
     total = lines.count()
     lines = R.skip_lines(lines, args.start)
     keyed = args.mode != 0
@@ -57,8 +58,14 @@ def load(args: argparse.Namespace) -> dict:
     else:
         records = R.plain_records(lines)
     loaded = records.count()
-    tag = f"cli:{args.input}:mode{args.mode}:start{args.start}:{args.profile}"
-    model = fold_and_publish(base, records, args.mode, store, tag, profile=args.profile, quarantine=quarantine)
+    mark = input_mark(spark.read.text(args.input))
+    options = (args.mode, args.start, args.on_short_line, args.profile, args.encoding, args.max_token_length)
+    tag = f"cli:{mark}:{':'.join(map(str, options))}"
+    if store.has_tag(tag):
+        loaded = 0
+    model = fold_and_publish(
+        base, records, args.mode, store, tag, profile=args.profile, max_len=args.max_token_length, quarantine=quarantine
+    )
     skipped = min(max(args.start, 0), total)
     return {"total": skipped + loaded, "skipped": skipped, "loaded": loaded, "version": model.version}
 
@@ -75,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--on-short-line", choices=("skip", "stop"), default="skip",
                    help="keyed lines with fewer than three fields: quarantine and go on, or end the load there")
     p.add_argument("--profile", choices=("lossless", "compat"), default="lossless")
+    p.add_argument("--encoding", choices=("utf-8", "latin1"), default="utf-8", help="of the input; latin1 reads one character per byte")
+    p.add_argument("--max-token-length", type=int, help="cut longer tokens into pieces of this length")
     args = parser.parse_args(argv)
     if args.command == "load":
         print(json.dumps(load(args)))

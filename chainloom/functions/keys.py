@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 TAB = "\t"
 
-ID_SHAPE = r"^[+-]?[0-9]+$"
+ID_SHAPE = r"^[+-]?[0-9]+\z"
 DATE_SHAPE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
-    r"(Z|[+-][0-9]{2}(?::[0-9]{2})?)?)?$"
+    r"(Z|[+-][0-9]{2}(?::[0-9]{2})?)?)?\z"
 )
 
 

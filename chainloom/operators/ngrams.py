@@ -218,7 +218,7 @@ def keep_known_grams(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     cols = counts.columns
     elements = counts.select(*cols, F.explode(G.key_gram(F.col("key"))).alias("_tok"))
-    known = elements.join(vocabulary.select(F.col("ttext").alias("_tok")).distinct(), "_tok", "left_semi")
+    known = elements.join(vocabulary.select(F.col("ttext").alias("_tok")), "_tok", "left_semi")
     return (
         known.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_hits"))

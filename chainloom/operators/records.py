@@ -152,6 +152,14 @@ def ingest_stats(feed: DataFrame, start: int = 0, line_col: str = "line") -> Dat
     )
 
 
+def load_report(feed: DataFrame, start: int = 0, line_col: str = "line") -> DataFrame:
+    """One row ``total, skipped, loaded`` for a resumed load that quarantines short lines and goes on."""
+    rest = skip_lines(feed, start)
+    counts = rest.agg(F.count(F.lit(1)).alias("rest"), F.count_if(K.field_count(F.col(line_col)) >= 3).alias("loaded"))
+    total = feed.agg(F.count(F.lit(1)).alias("total"))
+    return total.join(counts, F.lit(True)).select("total", (F.col("total") - F.col("rest")).alias("skipped"), "loaded")
+
+
 def line_reasons(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Each line's single reason: too_few_fields, else bad_id, else bad_date, else ok."""
     fields = with_keys(with_fields(feed, line_col))

@@ -5,9 +5,10 @@ the same n-gram without its last token, and ``tok`` is that last token. Nodes
 1 and -1 are the forward and reverse roots, node 0 the shared root. A gram is
 the token texts on the path from a direction root down to the node.
 
-Grams are at most four tokens deep, so each node climbs at most three parent
-links. Every climb is one equi-join against the node table; nodes that reach
-a root leave the loop, so later joins only carry the longer grams.
+Each node climbs its parent links up to a root. Every climb is one equi-join
+against the node table; nodes that reach a root leave the loop, so later joins
+only carry the longer grams. Grams are usually four tokens deep at most; only a
+deeper trie costs further climbs.
 """
 
 from __future__ import annotations
@@ -21,14 +22,32 @@ SEED_NODES = (0, 1, -1)
 ROOTS = (1, -1)
 
 
-def stored_grams(token: DataFrame, node: DataFrame, max_n: int = MAX_N) -> DataFrame:
+def _depth(node: DataFrame) -> int:
+    """The length of the longest gram, ``MAX_N`` at least.
+
+    Climbs ids alone, and takes nodes out as they reach a root. Where deeper
+    nodes are left, each climb finishes some; if none does, the rest is a circle.
+    """
+    links = node.filter(~F.col("seq").isin(*SEED_NODES)).select("seq", "par")
+    parents = links.select(F.col("seq").alias("par"), F.col("par").alias("up"))
+    below, depth, before = links, 1, None
+    while True:
+        below = below.filter(~F.col("par").isin(*ROOTS)).join(parents, "par").select("seq", F.col("up").alias("par"))
+        depth += 1
+        if depth > MAX_N:
+            left = below.count()
+            if not left or left == before:
+                return depth - 1
+            before = left
+
+
+def stored_grams(token: DataFrame, node: DataFrame) -> DataFrame:
     """One row per non-seed node that reaches a direction root.
 
     Columns: ``dir`` (1 forward, -1 reverse), ``n``, ``key`` (tokens joined by
     U+0000), ``gram``, ``seq``, ``par``, ``tok``, ``myval`` and ``path_min``,
     the smallest ``myval`` on the path from the root down to the node.
-    Nodes whose parent chain is broken or deeper than ``max_n`` are left out;
-    integrity checks report them.
+    Nodes whose parent chain is broken or leads in a circle are left out.
     """
     texts = token.select(F.col("seq").alias("tok"), F.col("ttext"))
     named = (
@@ -53,9 +72,9 @@ def stored_grams(token: DataFrame, node: DataFrame, max_n: int = MAX_N) -> DataF
         F.col("myval").alias("path_min"),
         F.col("ttext").isNull().alias("_broken"),
     )
+    at_root = F.col("_up").isin(*ROOTS)
     finished = []
-    for _ in range(max_n - 1):
-        at_root = F.col("_up").isin(*ROOTS)
+    for _ in range(_depth(node) - 1):
         finished.append(current.filter(at_root))
         current = (
             current.filter(~at_root)
@@ -72,7 +91,7 @@ def stored_grams(token: DataFrame, node: DataFrame, max_n: int = MAX_N) -> DataF
                 (F.col("_broken") | F.col("_up_text").isNull()).alias("_broken"),
             )
         )
-    finished.append(current.filter(F.col("_up").isin(*ROOTS)))
+    finished.append(current.filter(at_root))
     resolved = finished[0]
     for part in finished[1:]:
         resolved = resolved.unionByName(part)

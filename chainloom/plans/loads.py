@@ -16,6 +16,7 @@ from chainloom.plans.common import load
 from chainloom.plans.feed import decode_latin1
 from chainloom.session import new_work_path
 from chainloom.sources.store import Model, ModelStore, source_model
+from chainloom.sources.tables import read_table
 
 
 def open_store(spark: SparkSession, store_root: str | None, label: str) -> ModelStore:
@@ -49,6 +50,17 @@ def fold_and_publish(
         result.release()
 
 
+def input_mark(lines: DataFrame) -> str:
+    """A mark of the files a table is read from: another path, size or time gives another mark.
+
+    Tags carry it, so that new content under an old path is loaded, and the same
+    content again is not.
+    """
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(file_path, file_size, file_modification_time))")).first()
+    return f"{state[0]}-{(state[1] or 0) & (1 << 64) - 1:016x}"
+
+
 def keyed_input(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of a keyed feed and its quarantined lines (fewer than three fields)."""
     return R.keyed_records(lines), R.short_lines(lines)
@@ -87,8 +99,9 @@ def load_posts(
         lines = R.skip_lines(lines, start)
     records, quarantine = keyed_input(lines)
     store = open_store(spark, store_root, f"posts-mode{mode}")
-    base = source_model(spark, tables_dir)
-    return fold_and_publish(base, records, mode, store, tag=f"feed:mode{mode}:start{start}", quarantine=quarantine)
+    base = store.latest(source_model(spark, tables_dir))
+    mark = input_mark(read_table(spark, tables_dir, "post_feed"))
+    return fold_and_publish(base, records, mode, store, tag=f"feed:{mark}:mode{mode}:start{start}", quarantine=quarantine)
 
 
 def load_posts_full(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -136,7 +149,7 @@ def resume_load(
     """
     store = open_store(spark, store_root, "resume")
     lines = load(spark, tables_dir, "post_feed")
-    R.ingest_stats(lines, start).write.mode("append").parquet(f"{store.root}/_reports/resume")
+    R.load_report(lines, start).write.mode("append").parquet(f"{store.root}/_reports/resume")
     return version_grams(load_posts(spark, tables_dir, 7, store.root, start=start))
 
 
@@ -149,8 +162,9 @@ def load_plain(
     label: str,
 ) -> Model:
     store = open_store(spark, store_root, label)
-    base = source_model(spark, tables_dir)
-    return fold_and_publish(base, records, 0, store, tag=f"{label}:{profile}", profile=profile)
+    base = store.latest(source_model(spark, tables_dir))
+    mark = input_mark(read_table(spark, tables_dir, "legacy_bytes" if label == "legacy" else "text_lines"))
+    return fold_and_publish(base, records, 0, store, tag=f"{label}:{mark}:{profile}", profile=profile)
 
 
 def load_plain_corpus(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ folding the same batch twice never doubles its counts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,7 +139,8 @@ class ModelStore:
         """
         latest = self.latest_row()
         version = (int(latest["version"]) if latest is not None else base.version) + 1
-        folder = f"{self.root}/v{version:08d}"
+        # A load that was killed leaves its folder behind; the next attempt must not meet it.
+        folder = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         paths: dict[str, str | None] = {name: base.paths.get(name) for name in (*ROLES, "grams")}
         if "node" in changed and "grams" not in changed:
             paths["grams"] = None

@@ -21,10 +21,10 @@ def test_cli_load_mode7_from_text_file(spark, capsys):
     store = os.path.join(folder, "store")
     main(["load", "--input", path, "--store", store, "--mode", "7", "--profile", "compat"])
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert report["total"] == 4 and report["loaded"] == 4 and report["skipped"] == 0
+    assert report["total"] == 3 and report["loaded"] == 3 and report["skipped"] == 0
     m = ModelStore(spark, store).latest()
-    assert (m.token.count(), m.node.count(), m.posts.count(), m.posts_token.count()) == (41, 321, 4, 44)
-    assert m.node.agg(F.sum("myval")).first()[0] == 336
+    assert (m.token.count(), m.node.count(), m.posts.count(), m.posts_token.count()) == (7, 49, 2, 7)
+    assert m.node.agg(F.sum("myval")).first()[0] == 60
     # Running the same load again is recognised and publishes nothing new.
     main(["load", "--input", path, "--store", store, "--mode", "7", "--profile", "compat"])
     assert ModelStore(spark, store).latest().version == m.version
@@ -43,3 +43,19 @@ def test_cli_stop_rule_ends_the_load_at_the_first_short_line(spark, capsys):
     assert (report["total"], report["skipped"], report["loaded"]) == (1, 0, 1)
     posts = ModelStore(spark, store).latest().posts.collect()
     assert [r["post_id"] for r in posts] == [1]
+
+
+def test_cli_reads_latin1_and_cuts_long_tokens(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="cli-latin1-")
+    path = os.path.join(folder, "lines.txt")
+    with open(path, "wb") as fh:
+        fh.write("é ".encode("latin-1") + b"w" * 600 + b"\n")
+    store = os.path.join(folder, "store")
+    main(["load", "--input", path, "--store", store, "--encoding", "latin1", "--max-token-length", "255"])
+    texts = {r["ttext"] for r in ModelStore(spark, store).latest().token.collect()}
+    assert texts == {"", "<END>", "<BEG>", "é", "w" * 255, "w" * 90}
+    # New content under the same path is loaded.
+    with open(path, "wb") as fh:
+        fh.write(b"more\n")
+    main(["load", "--input", path, "--store", store])
+    assert "more" in {r["ttext"] for r in ModelStore(spark, store).latest().token.collect()}

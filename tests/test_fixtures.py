@@ -1,7 +1,7 @@
 """Hand-derived results of the loader on small made-up inputs.
 
 The expected values were traced by hand from the loader's rules: a keyed
-sample of four posts, and one case per edge rule (empty record, depth,
+feed of three lines, and one case per edge rule (empty record, depth,
 shorter revision, reload, closed vocabulary, bad keys, short lines, resume).
 """
 
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from chainloom.functions import grams as G
 from chainloom.operators import ngrams as NG
 from chainloom.operators import records as R
+from chainloom.operators.chain import integrity_summary, integrity_violations
 from chainloom.operators.model import fold
+from chainloom.plans import loads
 from chainloom.sources.store import ModelStore, init_model
+from chainloom.sources.tables import read_table, table_path
 
 KEYED = [
-    "1\t2020-01-01 10:00:00\ta1 a2 a3 a4 a5 a6 a7 a8 a9 a10.",
-    "2\t2020-01-02 11:00:00\tb1 b2 b3 b4 b5 b6 b7 b8 b9 b10.",
-    "3\t2020-01-03 12:00:00\tc1 c2 c3 x c5 c6 c7 y c9 c10. ",
-    "4\t2020-01-03 13:00:00\té1 d2 d3 x d5 d6 d7 y d9 d10",
+    "51\t2023-05-06 07:08:09\twind moves sand",
+    "52\t2023-05-07 07:08:09\tsand moves",
+    "51\t2023-05-01 07:08:09\train",
 ]
 
 
@@ -49,78 +51,93 @@ def load(spark, store, model, records, mode, profile="lossless", tag="load"):
 @pytest.fixture(scope="module")
 def mode7(spark):
     store, seed = fresh_store(spark)
-    model = load(spark, store, seed, R.keyed_records(feed(spark, KEYED)), 7, profile="compat")
+    model = load(spark, store, seed, R.keyed_records(feed(spark, KEYED)), 7)
     return store, model
 
 
 def test_keyed_mode7_table_sizes(mode7):
     _, m = mode7
-    assert m.token.count() == 41
-    assert m.node.count() == 321
-    assert m.posts.count() == 4
-    assert m.posts_token.count() == 44
-    assert m.node.agg(F.sum("myval")).first()[0] == 336
-    assert m.token.agg(F.sum("rcnt")).first()[0] == 336
-    assert m.token.agg(F.sum("ncnt")).first()[0] == 318
+    # Seeds and four words; seeds and 23 grams each way; two posts of four and three positions.
+    assert (m.token.count(), m.node.count(), m.posts.count(), m.posts_token.count()) == (7, 49, 2, 7)
+    # Padded records of 5, 4 and 3 tokens have 14, 10 and 6 grams each way.
+    assert m.node.agg(F.sum("myval")).first()[0] == 60
 
 
 def test_keyed_mode7_per_length(mode7):
     _, m = mode7
     rows = m.flat_grams().groupBy("dir", "n").agg(F.count("*").alias("d"), F.sum("myval").alias("o")).collect()
     got = {(r["dir"], r["n"]): (r["d"], r["o"]) for r in rows}
-    expected = {1: (39, 48), 2: (44, 44), 3: (40, 40), 4: (36, 36)}
-    for direction in (1, -1):
-        for n, value in expected.items():
-            assert got[(direction, n)] == value
+    expected = {1: (5, 12), 2: (9, 9), 3: (6, 6), 4: (3, 3)}
+    assert got == {(direction, n): value for direction in (1, -1) for n, value in expected.items()}
 
 
 def test_keyed_mode7_token_ids_and_counters(mode7):
     _, m = mode7
     got = {r["ttext"]: (r["seq"], r["rcnt"], r["ncnt"]) for r in m.token.collect()}
-    assert got["<END>"] == (1, 40, 26)
-    assert got["<BEG>"] == (2, 0, 0)
-    assert got["a1"] == (3, 6, 6)
-    assert got["a2"] == (4, 7, 7)
-    assert got["a5"] == (7, 8, 8)
-    assert got["a10"] == (12, 6, 6)
-    assert got["x"] == (26, 16, 14)
-    assert got["y"] == (30, 16, 14)
+    assert got == {
+        "": (0, 0, 0),
+        "<END>": (1, 28, 18),
+        "<BEG>": (2, 0, 0),
+        "wind": (3, 6, 6),
+        "moves": (4, 11, 9),
+        "sand": (5, 11, 9),
+        "rain": (6, 4, 4),
+    }
 
 
 def test_keyed_mode7_node_ids(mode7):
     _, m = mode7
-    grams = {(r["dir"], r["key"]): r["seq"] for r in m.flat_grams().collect()}
+    grams = {(r["dir"], r["key"].replace(G.SEP, " ")): r["seq"] for r in m.flat_grams().collect()}
     par = {r["seq"]: r["par"] for r in m.node.collect()}
-    sep = G.SEP
-    assert grams[(1, "<END>")] == 2 and par[2] == 1
-    assert grams[(1, f"<END>{sep}a1")] == 3 and par[3] == 2
-    assert grams[(1, "a1")] == 4 and par[4] == 1
-    assert grams[(1, f"<END>{sep}a1{sep}a2")] == 5 and par[5] == 3
-    assert grams[(1, f"a1{sep}a2")] == 6 and par[6] == 4
-    assert grams[(1, "a2")] == 7 and par[7] == 1
-    assert grams[(-1, "<END>")] == 43 and par[43] == -1
+    # At each position the longest gram comes first; the reverse chain follows the record's forward one.
+    first = ["<END>", "<END> wind", "wind", "<END> wind moves", "wind moves", "moves", "<END> wind moves sand"]
+    assert [grams[(1, gram)] for gram in first] == [2, 3, 4, 5, 6, 7, 8]
+    assert [par[i] for i in range(2, 9)] == [1, 2, 1, 3, 4, 1, 5]
+    assert grams[(-1, "<END>")] == 15 and par[15] == -1
+
+
+def test_keyed_mode7_positions(mode7):
+    _, m = mode7
+    texts = {r["seq"]: r["ttext"] for r in m.token.collect()}
+    posts = {r["seq"]: (r["post_id"], str(r["post_date"])) for r in m.posts.collect()}
+    assert posts == {1: (51, "2023-05-01 07:08:09"), 2: (52, "2023-05-07 07:08:09")}
+    rows = sorted((r["post_seq"], r["rnk"], texts[r["tok_id"]]) for r in m.posts_token.collect())
+    assert [t for p, _, t in rows if p == 1] == ["rain", "<END>", "sand", "<END>"]
+    assert [t for p, _, t in rows if p == 2] == ["sand", "moves", "<END>"]
 
 
 def test_keyed_mode4_posts_only(spark):
     store, seed = fresh_store(spark)
-    m = load(spark, store, seed, R.keyed_records(feed(spark, KEYED)), 4, profile="compat")
-    assert m.token.count() == 41
-    assert m.node.count() == 3
-    assert m.posts.count() == 4
-    assert m.posts_token.count() == 44
+    m = load(spark, store, seed, R.keyed_records(feed(spark, KEYED)), 4)
+    assert (m.token.count(), m.node.count(), m.posts.count(), m.posts_token.count()) == (7, 3, 2, 7)
     assert m.token.agg(F.sum("rcnt")).first()[0] == 0
 
 
 def test_reload_doubles_counts_only(spark, mode7):
     store, first = mode7
-    again = load(spark, store, first, R.keyed_records(feed(spark, KEYED, first_ord=10)), 7, "compat", "again")
-    assert again.node.agg(F.sum("myval")).first()[0] == 672
-    assert again.token.agg(F.sum("rcnt")).first()[0] == 672
-    assert again.token.agg(F.sum("ncnt")).first()[0] == 318
-    assert again.node.count() == 321 and again.token.count() == 41
-    assert sorted(map(tuple, again.posts.select("seq", "post_id").collect())) == sorted(
-        map(tuple, first.posts.select("seq", "post_id").collect())
-    )
+    again = load(spark, store, first, R.keyed_records(feed(spark, KEYED, first_ord=10)), 7, tag="again")
+    assert again.node.agg(F.sum("myval")).first()[0] == 120
+    assert tuple(again.token.agg(F.sum("rcnt"), F.sum("ncnt")).first()) == (120, 46)
+    assert again.node.count() == 49 and again.token.count() == 7
+    assert sorted(map(tuple, again.posts.select("seq", "post_id").collect())) == [(1, 51), (2, 52)]
+
+
+def test_grams_deeper_than_usual_are_read_back(spark):
+    store, seed = fresh_store(spark)
+    result = fold(seed, spark.createDataFrame([(0, "a b c d e")], "ord long, text string"), 0, max_n=6)
+    model = store.publish(seed, {k: v for k, v in result.changed.items() if k != "grams"}, "deep")
+    result.release()
+    # Seven padded tokens: 6 distinct single tokens, then 6, 5, 4, 3 and 2 longer grams, each way.
+    assert model.flat_grams().count() == 2 * 26
+
+
+def test_a_killed_load_does_not_block_the_next(spark):
+    store, seed = fresh_store(spark)
+    records = spark.createDataFrame([(0, "a b")], "ord long, text string")
+    broken = {"token": seed.token, "node": seed.node.select(F.raise_error(F.lit("killed")).cast("long").alias("seq"))}
+    with pytest.raises(Exception, match="killed"):
+        store.publish(seed, broken, "first")
+    assert load(spark, store, seed, records, 0, tag="first").token.count() == 5
 
 
 def test_empty_record(spark):
@@ -183,7 +200,38 @@ def test_short_line_stops_load(spark):
 
 def test_resume_skips_loaded_lines(spark):
     store, seed = fresh_store(spark)
-    lines = R.skip_lines(feed(spark, KEYED), 2)
-    m = load(spark, store, seed, R.keyed_records(lines), 7, profile="compat")
-    assert sorted((r["post_id"], r["seq"]) for r in m.posts.collect()) == [(3, 1), (4, 2)]
-    assert tuple(R.ingest_stats(feed(spark, KEYED), 2).first()) == (4, 2, 2)
+    lines = R.skip_lines(feed(spark, KEYED), 1)
+    m = load(spark, store, seed, R.keyed_records(lines), 7)
+    assert sorted((r["post_id"], r["seq"]) for r in m.posts.collect()) == [(51, 2), (52, 1)]
+    assert tuple(R.ingest_stats(feed(spark, KEYED), 1).first()) == (3, 1, 2)
+
+
+def test_a_load_in_two_parts_equals_one(spark, small):
+    first = read_table(spark, small, "post_feed").orderBy("ord").limit(700)
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("lex_entries", "chain_nodes", "post_registry", "post_positions"):
+        read_table(spark, small, name).write.parquet(table_path(folder, name))
+    first.write.parquet(table_path(folder, "post_feed"))
+    whole = loads.load_posts_full(spark, folder)
+    # The same folder, first with half the lines and then with all of them.
+    middle = first.agg(F.percentile_approx("ord", 0.5)).first()[0]
+    half, store = tempfile.mkdtemp(prefix="half-"), tempfile.mkdtemp(prefix="store-")
+    for name in ("lex_entries", "chain_nodes", "post_registry", "post_positions"):
+        read_table(spark, small, name).write.parquet(table_path(half, name))
+    early = first.filter(F.col("ord") <= middle)
+    early.write.parquet(table_path(half, "post_feed"))
+    loads.load_posts_full(spark, half, store)
+    resumed = loads.resume_load(spark, folder, start=early.count(), store_root=store)
+    assert resumed.exceptAll(whole).isEmpty() and whole.exceptAll(resumed).isEmpty()
+
+
+def test_keys_do_not_end_in_a_line_break(spark):
+    lines = feed(spark, ["12\r\t2020-01-01\ta", "12\t2020-01-01\r\ta", "12\t2020-01-01\ta"])
+    assert [r["key_ok"] for r in R.cast_post_keys(lines).orderBy("ord").collect()] == [False, False, True]
+
+
+def test_a_position_with_two_faults_counts_once(spark):
+    seed = init_model(spark)
+    bad = spark.createDataFrame([(9, 1, 99)], seed.posts_token.schema)
+    found = integrity_summary(integrity_violations(seed.token, seed.node, seed.posts, bad))
+    assert {r["rule"]: r["violations"] for r in found.collect()}["position_refs_exist"] == 1

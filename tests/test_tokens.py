@@ -23,13 +23,13 @@ CASES = [
     ("a.b c", "a . b c", "a b c"),
     ("file.v2 ok", "file.v2 ok", "file.v2 ok"),
     ("v1.2", "v1 . 2", "v1 2"),
-    ("200.000,00 12,- 3rd", "200.000,00 12,- 3rd", "200.000,00 12,- 3rd"),
+    ("7.431,25 8,- 2nd", "7.431,25 8,- 2nd", "7.431,25 8,- 2nd"),
     ("1.e5 1.ab", "1.e5 1 . ab", "1.e5 1 ab"),
-    ("10e-0.6", "10e - 0.6", "10e 0.6"),
+    ("7e-0.4", "7e - 0.4", "7e 0.4"),
     ("-5", "- 5", "-"),
     ("@bob_1 #tag$ #123", "@bob_1 #tag$ # 123", "@bob_1 #tag$ # 23"),
     ("wait... what?!", "wait ... what ?!", "wait .. what !"),
-    ("a @#$%^&* b", "a @#$%^&* b", "a @#$%^&* b"),
+    ("q @%*&$ r", "q @%*&$ r", "q @%*&$ r"),
     ("x .@bob", "x .@ bob", "x .@ ob"),
     ("http://ex.com/a", "http : // ex . com / a", "http // x com a"),
     ("me@ex.org", "me @ex . org", "me ex org"),
