@@ -83,7 +83,7 @@ def check_integrity(spark: SparkSession, tables_dir: str, report_dir: str | None
     violations = CH.integrity_violations(model.token, model.node, model.posts, model.posts_token)
     target = report_dir or new_work_path(spark, "integrity")
     violations.write.mode("errorifexists").partitionBy("rule").parquet(target)
-    return CH.integrity_summary(spark.read.schema("detail string, rule string").parquet(target))
+    return CH.integrity_summary(spark.read.schema("detail string, rows bigint, rule string").parquet(target))
 
 
 def export_nodes_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
