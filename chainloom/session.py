@@ -8,9 +8,13 @@ folder, ``spark.checkpoint.dir``, never in a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folders that this process wrote intermediate tables to.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -65,7 +69,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`materialize` returned in this process.
+
+    Call it once all that was derived from them is written. Other tables are an error.
+    """
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
