@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.session import materialize
+from chainloom.session import discard, materialize
 
 
 def _settled(edges: DataFrame) -> bool:
@@ -38,11 +38,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         both = current.unionByName(current.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         least = materialize(both.groupBy("hi").agg(F.min("lo").alias("least")), "least")
         up = both.filter("lo > hi").join(least, "hi")
-        current = materialize(up.select(F.col("lo").alias("hi"), F.least("hi", "least").alias("lo")).distinct(), "links")
-        least = materialize(current.groupBy("hi").agg(F.min("lo").alias("least")), "least")
-        down = current.join(least, "hi")
+        raised = materialize(up.select(F.col("lo").alias("hi"), F.least("hi", "least").alias("lo")).distinct(), "links")
+        discard(current, least)
+        least = materialize(raised.groupBy("hi").agg(F.min("lo").alias("least")), "least")
+        down = raised.join(least, "hi")
         current = materialize(
             down.select(F.expr("if(lo = least, hi, lo)").alias("hi"), F.col("least").alias("lo")).distinct(), "links"
         )
+        discard(raised, least)
     roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return current.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionAll(roots)

@@ -11,9 +11,11 @@ each pair of blocks is a task of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm.words import flat_texts, shingles, word_hashes
@@ -37,6 +39,42 @@ def band_ties(keys: DataFrame) -> DataFrame:
     return keys.join(shared, ["band", "value"]).select("a", F.col("id").alias("b")).filter("a != b").distinct()
 
 
+def sorted_ties(keys: DataFrame) -> DataFrame:
+    """``a, b``: links that join all rows of ``keys`` (``id, key``, longs) with an equal key, maybe repeated.
+
+    One shuffle by range puts equal keys side by side and spreads a very
+    common key over several tasks. Each task ties the rows of a key to the
+    first one; the keys at its edges, which may go on in the next task, are
+    tied across tasks at the end, from two rows a task.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(a, b, edge):
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(edge, pa.int64())], ["a", "b", "edge"])
+
+        first = last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, own = batch.column("key").to_numpy(), batch.column("id").to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            heads = own[starts]
+            if last and last[0] == key[0]:
+                heads[0] = last[1]
+            first, last = first or (key[0], heads[0]), (key[-1], heads[-1])
+            head = np.repeat(heads, np.diff(np.append(starts, len(key))))
+            tied = head != own
+            yield rows(head[tied], own[tied], [None] * int(tied.sum()))
+        if first:
+            edges = [first, last]
+            yield rows([h for _, h in edges], [h for _, h in edges], [k for k, _ in edges])
+
+    placed = keys.select("id", "key").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    ties = materialize(placed.mapInArrow(tie, "a bigint, b bigint, edge bigint"), "ties")
+    across = ties.filter("edge is not null").withColumn("a", F.min("a").over(Window.partitionBy("edge")))
+    return ties.filter("edge is null").unionByName(across).select("a", "b").filter("a != b")
+
+
 def in_blocks(members: DataFrame) -> DataFrame:
     """``members`` (``id, family, n``) with the pairs of blocks, ``left`` and ``right``, each takes part in.
 

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.llm.components import connected_components
-from chainloom.llm.families import band_ties, in_blocks, verified_links
+from chainloom.llm.families import in_blocks, sorted_ties, verified_links
 from chainloom.llm.lines import remove_lines
 from chainloom.llm.words import chunks, flat_texts, line_offsets, mix, shingles, word_hashes
-from chainloom.session import materialize
+from chainloom.session import discard, materialize
 
 BANDS, ROWS = 14, 3
 #: Shorter paragraphs are headings, list items and set phrases, which repeat by right.
@@ -82,6 +82,20 @@ def sign_paragraphs(docs: DataFrame, width: int, min_words: int, lower: bool) ->
     return docs.mapInArrow(sign, "doc_id bigint, line int, n bigint, s1 bigint, s2 bigint, bands array<bigint>")
 
 
+def pick_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (``doc_id, line, id, family, left, right``) with the ``text`` of each line; texts are shuffled once."""
+    place = ["id", "family", "left", "right"]
+    picks = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", *place)).alias("picks"))
+    # The outer transform names the split text, so that it is split once and not for every line.
+    found = F.transform(
+        F.array(F.split("text", "\n")),
+        lambda lines: F.transform(
+            "picks", lambda p: F.struct(*[p[c].alias(c) for c in place], F.get(lines, p["line"]).alias("text"))
+        ),
+    )
+    return texts.join(picks, "doc_id").select(F.inline(F.flatten(found)))
+
+
 def repeated_paragraphs(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -107,23 +121,25 @@ def repeated_paragraphs(
         "doc_id is not null and text is not null"
     )
     # Written once, so that the numbers given to classes of equal paragraphs hold.
-    signed = materialize(sign_paragraphs(texts, width, min_words, lower), "paragraphs")
+    sketched = materialize(sign_paragraphs(texts, width, min_words, lower), "paragraphs")
     alike = ["n", "s1", "s2"]
-    sizes = signed.groupBy(*alike).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("held"))
+    sizes = sketched.groupBy(*alike).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("held"))
     heads = materialize(sizes.withColumn("id", F.monotonically_increasing_id()), "classes")
-    first = signed.join(heads.drop("held"), [*alike, "doc_id"])
-    classes = materialize(first.select("id", "doc_id", "line", "n", "bands"), "class-bands")
-    keys = classes.select("id", F.posexplode("bands").alias("band", "value"))
-    families = connected_components(band_ties(keys)).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    first = sketched.join(heads.drop("held"), [*alike, "doc_id"])
+    banded = materialize(first.select("id", "doc_id", "line", "n", "bands"), "class-bands")
+    # The bands are most of the bytes, and only these classes need them from here on.
+    signed = materialize(sketched.drop("bands"), "signed")
+    discard(sketched)
+    keys = banded.select("id", F.posexplode("bands").alias("band", "value"))
+    keys = keys.select("id", F.col("value").bitwiseXOR(F.xxhash64("band")).alias("key"))
+    families = connected_components(sorted_ties(keys)).select(F.col("node").alias("id"), F.col("component").alias("family"))
     # One line stands for its class, also where the text holds the paragraph twice.
     members = materialize(
-        classes.groupBy("id", "doc_id", "n").agg(F.min("line").alias("line")).join(families, "id"), "members"
+        banded.join(families, "id").groupBy("id", "doc_id", "n", "family").agg(F.min("line").alias("line")), "members"
     )
+    discard(banded)
     wanted = members.select("id", "doc_id", "line").join(in_blocks(members.select("id", "family", "n")), "id")
-    wanted = materialize(wanted, "families")
-    holders = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    lines = holders.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    links = verified_links(lines.join(wanted, ["doc_id", "line"]), width, percent, lower)
+    links = verified_links(pick_lines(texts, wanted), width, percent, lower)
     found = connected_components(links).withColumnRenamed("node", "id")
     grouped = materialize(
         heads.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "components"

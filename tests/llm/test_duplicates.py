@@ -9,7 +9,7 @@ import numpy as np
 
 from chainloom.llm import caps, hyperminhash, line_chunks, paragraphs
 from chainloom.llm.components import connected_components
-from chainloom.llm.families import common_counts
+from chainloom.llm.families import common_counts, sorted_ties
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,6 +91,22 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 200: 100}
 
 
+def test_ties_join_a_key_that_fills_several_tasks(spark):
+    keys = [(i, 7 if i < 600 else i % 250) for i in range(1000)]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        ties = sorted_ties(spark.createDataFrame(keys, "id long, key long"))
+        found = {r["node"]: r["component"] for r in connected_components(ties).collect()}
+    finally:
+        spark.conf.set(name, before)
+    groups = {}
+    for i, key in keys:
+        groups.setdefault(key, []).append(i)
+    assert found == {i: min(g) for g in groups.values() if len(g) > 1 for i in g}
+
+
 def test_repeated_paragraphs_equal_all_pairs(documents):
     rng = random.Random(9)
     passage = [f"p{i}" for i in range(60)]
