@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions import grams as G
@@ -168,12 +168,18 @@ def _train_grams(model: Model, train: DataFrame, spec: ModeSpec, token_all: Data
     return merged, new_nodes, node_out, grams_out, ends
 
 
-def upsert_posts(posts: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _set_later(feed: str | None, ord_col: str) -> Column:
+    """Whether a later line of the same stream set the stored row (``feed, ord``) already."""
+    return F.coalesce((F.col("feed") == F.lit(feed)) & (F.col("ord") > F.col(ord_col)), F.lit(False))
+
+
+def upsert_posts(posts: DataFrame, valid: DataFrame, feed: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Posts after a batch, and the post ids with the ord of their last line.
 
     The last valid line by ord sets the date, even when that date is earlier.
     Stored posts keep their ``seq``; new posts continue after the greatest
-    stored ``seq`` in order of their first valid line.
+    stored ``seq`` in order of their first valid line. ``feed`` names the
+    stream that ``valid`` is a part of; its parts may come in any order.
     """
     per_post = valid.groupBy("post_id").agg(
         F.max("ord").alias("last_ord"),
@@ -182,29 +188,34 @@ def upsert_posts(posts: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFra
     )
     keyed = posts.filter(F.col("post_id").isNotNull())
     joined = keyed.join(per_post, "post_id", "full_outer")
+    stays = F.col("last_ord").isNull() | _set_later(feed, "last_ord")
+    set_by = [F.lit(feed).cast("string").alias("feed"), (F.col("last_ord") if feed else F.lit(None).cast("long")).alias("ord")]
     kept = joined.filter(F.col("seq").isNotNull()).select(
-        "seq", "post_id", F.coalesce("_date", "post_date").alias("post_date")
+        "seq",
+        "post_id",
+        F.when(stays, F.col("post_date")).otherwise(F.col("_date")).alias("post_date"),
+        *[F.when(stays, F.col(name)).otherwise(value).alias(name) for name, value in zip(("feed", "ord"), set_by)],
     )
     start = _max_seq(posts) + 1
     fresh = dense_ids(
-        joined.filter(F.col("seq").isNull()).select("post_id", "_date", "_first"), "_first", start=start
-    ).select("seq", "post_id", F.col("_date").alias("post_date"))
+        joined.filter(F.col("seq").isNull()).select("post_id", "_date", "_first", "last_ord"), "_first", start=start
+    ).select("seq", "post_id", F.col("_date").alias("post_date"), *set_by)
     anonymous = posts.filter(F.col("post_id").isNull())
     return kept.unionByName(fresh).unionByName(anonymous), per_post.select("post_id", "last_ord")
 
 
 def ranked_last_lines(valid: DataFrame, last: DataFrame) -> DataFrame:
-    """``post_id, rnk, ttext``: the last line's tokens from rank 1, then ``<END>``."""
+    """``post_id, ord, rnk, ttext``: the last line's tokens from rank 1, then ``<END>``."""
     lines = valid.join(
         last.select("post_id", F.col("last_ord").alias("ord")), ["post_id", "ord"], "left_semi"
     )
     return lines.select(
-        "post_id", F.posexplode(F.array_append("tokens", F.lit(END))).alias("pos", "ttext")
-    ).select("post_id", (F.col("pos") + 1).cast("int").alias("rnk"), "ttext")
+        "post_id", "ord", F.posexplode(F.array_append("tokens", F.lit(END))).alias("pos", "ttext")
+    ).select("post_id", "ord", (F.col("pos") + 1).cast("int").alias("rnk"), "ttext")
 
 
 def ranked_latest_tokens(valid: DataFrame) -> DataFrame:
-    """``post_id, rnk, ttext``: per rank, the token of the latest line reaching that rank.
+    """``post_id, rnk, ttext, ord``: per rank, the token of the latest line reaching that rank.
 
     Loading line by line overwrites ranks 1..k+1 of a post each time, so a
     rank keeps the token of the last line long enough to reach it, and a
@@ -216,25 +227,32 @@ def ranked_latest_tokens(valid: DataFrame) -> DataFrame:
         "post_id", "ord", F.posexplode(F.array_append("tokens", F.lit(END))).alias("pos", "ttext")
     )
     return exploded.groupBy("post_id", (F.col("pos") + 1).cast("int").alias("rnk")).agg(
-        F.max_by("ttext", "ord").alias("ttext")
+        F.max_by("ttext", "ord").alias("ttext"), F.max("ord").alias("ord")
     )
 
 
 def upsert_positions(
-    posts_token: DataFrame, ranked: DataFrame, posts_out: DataFrame, token_all: DataFrame
+    posts_token: DataFrame, ranked: DataFrame, posts_out: DataFrame, token_all: DataFrame, feed: str | None = None
 ) -> DataFrame:
     """Positions after a batch: ranks 1..k+1 of each updated post are overwritten.
 
-    Higher stored ranks (the tail of a longer earlier version) stay.
+    Higher stored ranks (the tail of a longer earlier version) stay, and so do
+    ranks that a later line of the stream ``feed`` has set.
     """
     filled = (
         ranked.join(posts_out.select("post_id", F.col("seq").alias("post_seq")), "post_id")
         .join(token_all.select("ttext", F.col("seq").alias("tok_id")), "ttext", "left")
-        .select("post_seq", "rnk", "tok_id")
+        .select("post_seq", "rnk", F.col("tok_id").alias("_tok"), F.col("ord").alias("_ord"))
     )
     stored = posts_token.dropDuplicates(["post_seq", "rnk"])
-    kept = stored.join(filled.select("post_seq", "rnk"), ["post_seq", "rnk"], "left_anti")
-    return kept.unionByName(filled)
+    stays = F.col("_ord").isNull() | _set_later(feed, "_ord")
+    return stored.join(filled, ["post_seq", "rnk"], "full_outer").select(
+        "post_seq",
+        "rnk",
+        F.when(stays, F.col("tok_id")).otherwise(F.col("_tok")).alias("tok_id"),
+        F.when(stays, F.col("feed")).otherwise(F.lit(feed)).alias("feed"),
+        F.when(stays, F.col("ord")).otherwise(F.col("_ord") if feed else F.lit(None)).alias("ord"),
+    )
 
 
 def fold(
@@ -244,11 +262,14 @@ def fold(
     profile: str = "lossless",
     max_len: int | None = None,
     max_n: int = G.MAX_N,
+    feed: str | None = None,
 ) -> FoldResult:
     """Fold ``records`` into ``model`` under load ``mode`` (0-7).
 
     ``records`` has ``ord`` and ``text``; keyed modes also need ``post_id``,
-    ``post_date`` and ``key_ok``. Returns the changed tables, unwritten.
+    ``post_date`` and ``key_ok``. ``feed`` names the stream that the records are
+    a part of: whatever the order of its parts, the line with the greatest
+    ``ord`` decides. Returns the changed tables, unwritten.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {sorted(MODES)}")
@@ -285,10 +306,12 @@ def fold(
         changed["token"] = token_all
 
     if spec.posts:
-        posts_out, _ = upsert_posts(model.posts, valid)
+        posts_out, _ = upsert_posts(model.posts, valid, feed)
         ranked = ranked_latest_tokens(valid)
         changed["posts"] = posts_out
-        changed["posts_token"] = upsert_positions(model.posts_token, ranked, posts_out, token_all)
+        positions = upsert_positions(model.posts_token, ranked, posts_out, token_all, feed)
+        # Side by side by token, so that a search reads only the files and row groups of its terms.
+        changed["posts_token"] = positions.repartitionByRange("tok_id", "post_seq").sortWithinPartitions("tok_id", "post_seq")
     return FoldResult(changed=changed, records=recs, persisted=persisted)
 
 

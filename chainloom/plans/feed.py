@@ -212,7 +212,7 @@ def upsert_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``post_id, seq, post_date`` after upserting the valid lines; the last line wins."""
-    posts = read_table(spark, tables_dir, "post_registry")
+    posts = source_model(spark, tables_dir).posts
     valid = R.keyed_records(feed(spark, tables_dir)).filter(F.col("key_ok"))
     out, _ = upsert_posts(posts, valid)
     return out.filter(F.col("post_id").isNotNull()).select("post_id", "seq", "post_date")
@@ -225,7 +225,7 @@ def upsert_post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_all = model.token.unionByName(new_vocabulary(model.token, valid, NG.order_bounds(valid)))
     posts_out, last = upsert_posts(model.posts, valid)
     ranked = ranked_last_lines(valid, last)
-    return upsert_positions(model.posts_token, ranked, posts_out, token_all)
+    return upsert_positions(model.posts_token, ranked, posts_out, token_all).select("post_seq", "rnk", "tok_id")
 
 
 def growth_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,17 +33,19 @@ def fold_and_publish(
     profile: str = "lossless",
     max_len: int | None = None,
     quarantine: DataFrame | None = None,
+    feed: str | None = None,
 ) -> Model:
     """Fold ``records`` into ``model`` and publish the result, once per ``tag``.
 
     A tag already in the store means the batch was published before (a
-    replay after a restart): the newest version is returned unchanged.
+    replay after a restart): the newest version is returned unchanged. Parts
+    of one stream carry its name in ``feed`` and may come in any order.
     """
     if store.has_tag(tag):
         latest = store.latest(model)
         assert latest is not None
         return latest
-    result = fold(model, records, mode, profile=profile, max_len=max_len)
+    result = fold(model, records, mode, profile=profile, max_len=max_len, feed=feed)
     try:
         return store.publish(model, result.changed, tag, quarantine=quarantine)
     finally:

@@ -127,6 +127,12 @@ def current_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PO.current_post_text(*_index(spark, tables_dir))
 
 
+def _texts_with(spark: SparkSession, tables_dir: str, terms: list[str]) -> DataFrame:
+    """Current texts of the stored posts that hold all ``terms``; the others have an empty text."""
+    posts, posts_token, token = _index(spark, tables_dir)
+    return PO.current_post_text(posts, PO.positions_of_posts_with(posts_token, token, terms), token)
+
+
 def _frequent_terms(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
     """The ``k`` stored token texts with the highest ``rcnt`` (ties by text), seeds excluded."""
     token = read_table(spark, tables_dir, "lex_entries")
@@ -184,19 +190,19 @@ def _sample_phrase(spark: SparkSession, tables_dir: str, length: int) -> list[st
 def phrase_search(spark: SparkSession, tables_dir: str, phrase: list[str] | None = None) -> DataFrame:
     """``post_id, start`` for each occurrence of ``phrase`` in current post texts."""
     words = phrase or _sample_phrase(spark, tables_dir, 2)
-    return PO.phrase_search(current_post_text(spark, tables_dir), words)
+    return PO.phrase_search(_texts_with(spark, tables_dir, words), words)
 
 
 def posts_with_all_terms(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
     """``post_id, hits`` for posts whose current text holds every term."""
     words = terms or _top_texts(spark, tables_dir, 2)
-    return PO.posts_with_all_terms(current_post_text(spark, tables_dir), words)
+    return PO.posts_with_all_terms(_texts_with(spark, tables_dir, words), words)
 
 
 def keyword_in_context(spark: SparkSession, tables_dir: str, term: str | None = None) -> DataFrame:
     """``post_id, rnk, left, right`` for each occurrence of ``term`` in current post texts."""
     word = term or _top_texts(spark, tables_dir, 1)[0]
-    return PO.keyword_in_context(current_post_text(spark, tables_dir), word)
+    return PO.keyword_in_context(_texts_with(spark, tables_dir, [word]), word)
 
 
 def posts_per_token(spark: SparkSession, tables_dir: str) -> DataFrame:
