@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions import grams as G
 from chainloom.operators.skew import prior_max
+from chainloom.session import materialize
 
 
 def occurrences_per_record(padded: str = "padded", max_n: int = G.MAX_N):
@@ -40,8 +41,10 @@ def date_regressions(valid: DataFrame, registry: DataFrame, chunk: int = 1 << 20
     """
     lines = valid.select("ord", "post_id", "post_date")
     with_prior = prior_max(lines, ["post_id"], "ord", "post_date", out_col="_prior", chunk=chunk)
-    stored = registry.filter(F.col("post_id").isNotNull()).groupBy("post_id").agg(
-        F.max("post_date").alias("_stored")
+    # Written first, so that the join can split a post with very many lines.
+    stored = materialize(
+        registry.filter(F.col("post_id").isNotNull()).groupBy("post_id").agg(F.max("post_date").alias("_stored")),
+        "stored-dates",
     )
     return (
         with_prior.join(stored, "post_id", "left")
@@ -59,7 +62,8 @@ def resent_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """
     keyed = feed.select("ord", F.xxhash64(line_col).alias("_h"), F.col(line_col).alias("_line"))
     firsts = keyed.groupBy("_h", "_line").agg(F.min("ord").alias("first_ord"), F.count(F.lit(1)).alias("_n"))
-    repeated = firsts.filter(F.col("_n") > 1).drop("_n")
+    # Written first, so that the join can split a line that is repeated very often.
+    repeated = materialize(firsts.filter(F.col("_n") > 1).drop("_n"), "repeated-lines")
     return (
         keyed.join(repeated, ["_h", "_line"])
         .filter(F.col("ord") > F.col("first_ord"))
