@@ -1,103 +1,127 @@
 """Removal of passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks of whole lines where a rolling hash over the last
-two lines says so. The cuts depend on the lines around them alone, so a passage
-gives the same chunks wherever it stands. Chunks of two lines or more that
-occur twice are compared byte by byte, and all but the first are removed.
+Every two neighbouring lines of a text are a chunk, known by a 128-bit digest
+of their bytes. A passage of two lines or more repeats where all its chunks do,
+so no passage is missed, whatever stands before or after it. Neighbouring
+chunks that occur before are joined to passages, and these are removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm.lines import remove_lines
-from chainloom.llm.words import chunks, flat_texts, line_offsets, mix, span_hashes, word_spans
+from chainloom.llm.words import chunks, flat_texts
 from chainloom.session import materialize
 
-#: One place in so many is a cut, so this is the usual number of lines in a chunk.
-MEAN_LINES = 3
 
+def pair_lines(docs: DataFrame) -> DataFrame:
+    """``id, line, pair, worded`` for each line that another one follows.
 
-def cut_lines(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``id, line, n_lines, n_bytes, hash`` for each chunk of two lines or more with a word in it.
-
-    ``line`` is the chunk's first line, from 0. ``docs`` has ``id`` and ``text``.
+    ``line`` counts from 0, ``pair`` is the digest of the line and the next
+    one, and ``worded`` says whether they hold a word. ``docs`` has ``id`` and
+    ``text``.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_texts(batch.column(1))
             for low, high in chunks(offsets):
-                part = data[offsets[low] : offsets[high]]
-                if not len(part):
-                    continue
-                lines, of_text = line_offsets(part, offsets[low : high + 1] - offsets[low])
-                # The last line of a text may lack the line feed, which must not tell it from its copies.
-                ends = lines[1:] - (part[lines[1:] - 1] == 10)
-                each = span_hashes(part, lines[:-1], ends)
-                rolled = mix(np.concatenate([[np.uint64(0)], each[:-1]]) * np.uint64(3) + each)
-                last = rolled % np.uint64(mean_lines) == 0
-                last[of_text[1:][np.diff(of_text) > 0] - 1] = True
-                stop = np.flatnonzero(last) + 1
-                start = np.concatenate([[0], stop[:-1]])
-                word = np.concatenate([[0], np.cumsum(np.diff(word_spans(part, lines)[2]))])
-                use = (stop - start > 1) & (word[stop] > word[start])
-                start, stop = start[use], stop[use]
-                text = np.searchsorted(of_text, start, "right") - 1
+                texts, places, pairs, worded = [], [], [], []
+                for text in range(low, high):
+                    lines = data[offsets[text] : offsets[text + 1]].tobytes().split(b"\n")
+                    # The last line of a text may lack the line feed, which must not tell it from its copies.
+                    if not lines[-1]:
+                        lines.pop()
+                    for i in range(len(lines) - 1):
+                        both = lines[i] + b"\n" + lines[i + 1]
+                        texts.append(text)
+                        places.append(i)
+                        pairs.append(blake2b(both, digest_size=16).digest())
+                        worded.append(bool(both.strip()))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(low + text)),
-                        pa.array((start - of_text[text]).astype(np.int32)),
-                        pa.array((stop - start).astype(np.int32)),
-                        pa.array(ends[stop - 1] - lines[start]),
-                        pa.array(span_hashes(part, lines[start], ends[stop - 1]).view(np.int64)),
+                        batch.column(0).take(pa.array(texts, pa.int64())),
+                        pa.array(places, pa.int32()),
+                        pa.array(pairs, pa.binary()),
+                        pa.array(worded, pa.bool_()),
                     ],
-                    ["id", "line", "n_lines", "n_bytes", "hash"],
+                    ["id", "line", "pair", "worded"],
                 )
 
-    return docs.mapInArrow(cut, "id bigint, line int, n_lines int, n_bytes bigint, hash bigint")
-
+    return docs.mapInArrow(pair, "id bigint, line int, pair binary, worded boolean")
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``id_col, line, n_lines, first_id, kept`` for each chunk whose bytes occur more than once.
 
-    ``first_id`` is the least id that holds the chunk, and ``kept`` marks its
-    first place there. Texts that are null, empty or of one line, and rows
-    without an id, give no rows; repeated rows count as one document. Other
-    columns are ignored.
-    """
+def repeated_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, line, worded, first_id, kept`` for each place of a pair of lines that occurs more than once."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter(
         "id is not null and text is not null"
     )
-    found = materialize(cut_lines(texts, mean_lines), "chunks")
-    same = ["hash", "n_bytes"]
-    shared = materialize(found.groupBy(*same).agg(F.count(F.lit(1)).alias("held")).filter("held > 1").drop("held"), "shared-chunks")
-    places = materialize(found.join(shared, same), "chunk-places")
-    asked = places.groupBy("id").agg(F.collect_set(F.struct("line", "n_lines", *same)).alias("places"))
-    content = (
-        texts.join(asked, "id")
-        .select("id", F.split("text", "\n").alias("lines"), F.explode("places").alias("p"))
-        .select("id", "p.*", F.expr("array_join(slice(lines, p.line + 1, p.n_lines), '\n')").alias("content"))
+    found = materialize(pair_lines(texts), "line-pairs")
+    place = F.struct("id", "line")
+    # Of three equal lines, the last two are not another place of the first two.
+    firsts = (
+        found.groupBy("pair")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .filter("last.id > first.id or last.line > first.line + 1")
+        .select("pair", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
+    )
+    return (
+        found.join(materialize(firsts, "first-pairs"), "pair")
+        .filter("id != first_id or line != first_line + 1")
+        .select("id", "line", "worded", "first_id", F.expr("id = first_id and line = first_line").alias("kept"))
+    )
+
+
+def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, line, n_lines, first_id, kept`` for each chunk, two neighbouring lines with a word, that occurs more than once.
+
+    ``first_id`` is the least id that holds the chunk, and ``kept`` marks its
+    first place there. Chunks of one text overlap; :func:`repeated_passages`
+    joins them. Texts that are null, empty or of one line, and rows without an
+    id, give no rows; repeated rows count as one document. Other columns are
+    ignored.
+    """
+    return (
+        repeated_pairs(docs, id_col, text_col)
+        .filter("worded")
+        .select(F.col("id").alias(id_col), "line", F.lit(2).alias("n_lines"), "first_id", "kept")
         .distinct()
     )
-    content = materialize(content, "chunk-texts")
-    firsts = content.groupBy(*same, "content").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("held")).filter("held > 1")
-    joined = materialize(content.join(materialize(firsts, "first-chunks"), [*same, "content"]).drop("content", "held"), "equal-chunks")
-    own = joined.filter("id = first_id").groupBy(*same, "first_id").agg(F.min("line").alias("first_line"))
-    return joined.join(materialize(own, "first-lines"), [*same, "first_id"]).select(
-        F.col("id").alias(id_col),
-        "line",
-        "n_lines",
-        "first_id",
-        ((F.col("id") == F.col("first_id")) & (F.col("line") == F.col("first_line"))).alias("kept"),
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, line, n_lines, first_id, kept`` for each passage of two lines or more that is made of repeated chunks.
+
+    A passage that is not ``kept`` is as long as its text has chunks in a row
+    that occur before, and ``first_id`` is the least id that holds its first
+    two lines. A ``kept`` one is made of first places in the same way; its
+    outer lines can belong to a neighbour that is not kept, too. Passages that
+    are not kept do not overlap. Odd rows are treated as in
+    :func:`repeated_chunks`.
+    """
+    # Lines in a row less their ranks give one number, also where a row is repeated.
+    rank = F.dense_rank().over(Window.partitionBy("id", "kept").orderBy("line"))
+    return (
+        repeated_pairs(docs, id_col, text_col)
+        .withColumn("run", F.col("line") - rank)
+        .groupBy("id", "kept", "run")
+        .agg(
+            F.min("line").alias("line"),
+            (F.max("line") - F.min("line") + 2).alias("n_lines"),
+            F.min_by("first_id", "line").alias("first_id"),
+            F.max("worded").alias("worded"),
+        )
+        .filter("worded")
+        .select(F.col("id").alias(id_col), "line", "n_lines", "first_id", "kept")
     )
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines of repeated chunks, but for each chunk's first place."""
-    return remove_lines(docs, repeated_chunks(docs, id_col, text_col).filter("not kept"), id_col, text_col)
+    """``docs`` without the lines of repeated passages, but for the first place of each."""
+    return remove_lines(docs, repeated_passages(docs, id_col, text_col).filter("not kept"), id_col, text_col)

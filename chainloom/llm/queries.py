@@ -31,7 +31,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_line_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of two lines or more that occurs more than once, place by place."""
-    return line_chunks.repeated_chunks(read_table(spark, tables_dir, "documents"))
+    return line_chunks.repeated_passages(read_table(spark, tables_dir, "documents"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

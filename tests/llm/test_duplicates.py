@@ -146,6 +146,30 @@ def test_repeated_line_chunks_keep_their_first_place(documents):
     assert line_chunks.repeated_chunks(documents([])).collect() == []
 
 
+def test_repeated_passages_are_found_whole(documents):
+    rng = random.Random(3)
+    passages = [[f"passage {k} line {i}" for i in range(2 + k % 5)] for k in range(12)]
+    texts = [None, "", "same\nsame\nsame", "\n\n\n", "\n\n\n"]
+    for i in range(40):
+        parts = [[f"own {i} {j}"] * (j % 2) + rng.choice(passages) for j in range(rng.randrange(1, 4))]
+        texts.append("\n".join(sum(parts, [])) + "\n" * (i % 2))
+    seen, gone = set(), set()
+    for i, text in enumerate(texts):
+        lines = (text or "").removesuffix("\n").split("\n")
+        for j, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen and "".join(pair) and i != 2:
+                gone |= {(i, j), (i, j + 1)}
+            seen.add(pair)
+    rows = line_chunks.repeated_passages(documents(texts)).collect()
+    found = [(r["doc_id"], r["line"] + k) for r in rows if not r["kept"] for k in range(r["n_lines"])]
+    assert all(r["n_lines"] > 1 for r in rows) and len(found) == len(set(found))
+    assert set(found) == gone
+    left = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(documents(texts)).collect()}
+    assert left == {
+        i: t if t is None else "\n".join(x for j, x in enumerate(t.split("\n")) if (i, j) not in gone) for i, t in enumerate(texts)
+    }
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 32))
