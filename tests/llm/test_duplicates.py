@@ -170,6 +170,16 @@ def test_repeated_passages_are_found_whole(documents):
     }
 
 
+def test_copies_behind_different_neighbours_give_the_same_chunks(documents):
+    copy = "\n".join(f"line {i} of the copy" for i in range(9))
+    texts = [x for i in range(20) for x in (f"neighbour {i}\nwith its end {i}", copy)]
+    rows = line_chunks.repeated_chunks(documents(texts).coalesce(1)).collect()
+    places = {i: {(r["line"], r["n_lines"]) for r in rows if r["doc_id"] == i} for i in range(40)}
+    assert places[1] and all(places[i] == (places[1] if i % 2 else set()) for i in range(40))
+    left = line_chunks.remove_repeated_chunks(documents(texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {i: "" if i % 2 and i > 1 else t for i, t in enumerate(texts)}
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 32))
