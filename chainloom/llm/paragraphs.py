@@ -1,6 +1,7 @@
 """Removal of paragraphs that repeat, exactly or nearly, across a corpus.
 
-A paragraph is a line of a text. Its MinHash signature, the least values of its
+A paragraph is a long line of a text, or the short lines in a row up to a blank
+or a long one, as in wrapped text, verse and lists. Its MinHash signature, the least values of its
 word runs under several hash functions, is cut into bands; paragraphs that
 agree in a whole band are candidates. With 14 bands of 3 values a pair at a
 similarity of 0.8 is missed with a chance of 4 in 100,000. Candidates are
@@ -30,6 +31,19 @@ MIN_WORDS = 20
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def paragraph_bounds(words: np.ndarray, of_text: np.ndarray, min_words: int) -> np.ndarray:
+    """The first lines of all paragraphs, and the number of lines at the end.
+
+    ``words`` counts the words of each line, ``of_text`` has the ``n + 1``
+    bounds of each text's lines. A blank line is a paragraph without words.
+    """
+    alone = (words >= min_words) | (words == 0)
+    first = alone.copy()
+    first[1:] |= alone[:-1]
+    first[of_text[:-1][np.diff(of_text) > 0]] = True
+    return np.append(np.flatnonzero(first), len(words))
+
+
 def minhash_bands(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Band values of each set of hashes ``values[bounds[i]:bounds[i + 1]]``, none of them empty."""
     out = np.empty((len(bounds) - 1, BANDS), np.uint64)
@@ -43,10 +57,10 @@ def minhash_bands(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def sign_paragraphs(docs: DataFrame, width: int, min_words: int, lower: bool) -> DataFrame:
-    """``doc_id, line, n, s1, s2, bands`` for each line of at least ``min_words`` words.
+    """``doc_id, line, n_lines, n, s1, s2, bands`` for each paragraph of at least ``min_words`` words.
 
-    ``n`` counts the line's distinct runs of ``width`` words; ``s1`` and
-    ``s2`` are equal for equal sets.
+    ``line`` is the paragraph's first line. ``n`` counts its distinct runs of
+    ``width`` words; ``s1`` and ``s2`` are equal for equal sets.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,18 +70,21 @@ def sign_paragraphs(docs: DataFrame, width: int, min_words: int, lower: bool) ->
                 part = data[offsets[low] : offsets[high]]
                 lines, of_text = line_offsets(part, offsets[low : high + 1] - offsets[low])
                 hashes, words = word_hashes(part, lines, lower)
-                long = np.flatnonzero(np.diff(words) >= min_words)
+                edges = paragraph_bounds(np.diff(words), of_text, min_words)
+                long = np.flatnonzero(np.diff(words[edges]) >= min_words)
                 if not len(long):
                     continue
-                values, bounds = shingles(hashes, words, width)
+                values, bounds = shingles(hashes, words[edges], width)
                 sets = [np.unique(values[bounds[i] : bounds[i + 1]]) for i in long]
                 sizes = np.array([len(s) for s in sets])
                 flat, ends = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
-                text = np.searchsorted(of_text, long, "right") - 1
+                line = edges[long]
+                text = np.searchsorted(of_text, line, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(low + text)),
-                        pa.array((long - of_text[text]).astype(np.int32)),
+                        pa.array((line - of_text[text]).astype(np.int32)),
+                        pa.array((edges[long + 1] - line).astype(np.int32)),
                         pa.array(sizes),
                         pa.array(np.add.reduceat(flat, ends[:-1]).view(np.int64)),
                         pa.array(np.add.reduceat(mix(flat ^ np.uint64(1)), ends[:-1]).view(np.int64)),
@@ -76,21 +93,24 @@ def sign_paragraphs(docs: DataFrame, width: int, min_words: int, lower: bool) ->
                             minhash_bands(flat, ends).view(np.int64).reshape(-1),
                         ),
                     ],
-                    ["doc_id", "line", "n", "s1", "s2", "bands"],
+                    ["doc_id", "line", "n_lines", "n", "s1", "s2", "bands"],
                 )
 
-    return docs.mapInArrow(sign, "doc_id bigint, line int, n bigint, s1 bigint, s2 bigint, bands array<bigint>")
+    return docs.mapInArrow(sign, "doc_id bigint, line int, n_lines int, n bigint, s1 bigint, s2 bigint, bands array<bigint>")
 
 
-def pick_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` (``doc_id, line, id, family, left, right``) with the ``text`` of each line; texts are shuffled once."""
+def pick_paragraphs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (``doc_id, line, n_lines, id, family, left, right``) with the ``text`` of each paragraph; texts are shuffled once."""
     place = ["id", "family", "left", "right"]
-    picks = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", *place)).alias("picks"))
-    # The outer transform names the split text, so that it is split once and not for every line.
+    picks = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "n_lines", *place)).alias("picks"))
+    # The outer transform names the split text, so that it is split once and not for every paragraph.
     found = F.transform(
         F.array(F.split("text", "\n")),
         lambda lines: F.transform(
-            "picks", lambda p: F.struct(*[p[c].alias(c) for c in place], F.get(lines, p["line"]).alias("text"))
+            "picks",
+            lambda p: F.struct(
+                *[p[c].alias(c) for c in place], F.array_join(F.slice(lines, p["line"] + 1, p["n_lines"]), "\n").alias("text")
+            ),
         ),
     )
     return texts.join(picks, "doc_id").select(F.inline(F.flatten(found)))
@@ -104,10 +124,13 @@ def repeated_paragraphs(
     percent: int = 80,
     min_words: int = MIN_WORDS,
     lower: bool = True,
+    with_lengths: bool = False,
 ) -> DataFrame:
-    """``id_col, line, component_id, kept`` for each paragraph that has a near copy.
+    """``id_col, line, component_id, kept`` for each paragraph that has a near copy, and ``n_lines`` if wanted.
 
-    ``line`` is the paragraph's number in its text from 0, ``component_id``
+    A line of ``min_words`` words or more is a paragraph, and so are the
+    shorter lines in a row between such lines and blank ones. ``line`` is the
+    paragraph's first line, from 0, ``n_lines`` their number, ``component_id``
     the least id of a document that holds a paragraph of the same component,
     and ``kept`` marks the first one, by id and line. Two paragraphs are
     linked when 100 times the number of runs of ``width`` words that both have
@@ -126,20 +149,24 @@ def repeated_paragraphs(
     sizes = sketched.groupBy(*alike).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("held"))
     heads = materialize(sizes.withColumn("id", F.monotonically_increasing_id()), "classes")
     first = sketched.join(heads.drop("held"), [*alike, "doc_id"])
-    banded = materialize(first.select("id", "doc_id", "line", "n", "bands"), "class-bands")
+    banded = materialize(first.select("id", "doc_id", "line", "n_lines", "n", "bands"), "class-bands")
     # The bands are most of the bytes, and only these classes need them from here on.
     signed = materialize(sketched.drop("bands"), "signed")
     discard(sketched)
     keys = banded.select("id", F.posexplode("bands").alias("band", "value"))
     keys = keys.select("id", F.col("value").bitwiseXOR(F.xxhash64("band")).alias("key"))
     families = connected_components(sorted_ties(keys)).select(F.col("node").alias("id"), F.col("component").alias("family"))
-    # One line stands for its class, also where the text holds the paragraph twice.
+    # One paragraph stands for its class, also where the text holds it twice.
     members = materialize(
-        banded.join(families, "id").groupBy("id", "doc_id", "n", "family").agg(F.min("line").alias("line")), "members"
+        banded.join(families, "id")
+        .groupBy("id", "doc_id", "n", "family")
+        .agg(F.min(F.struct("line", "n_lines")).alias("place"))
+        .select("id", "doc_id", "n", "family", "place.*"),
+        "members",
     )
     discard(banded)
-    wanted = members.select("id", "doc_id", "line").join(in_blocks(members.select("id", "family", "n")), "id")
-    links = verified_links(pick_lines(texts, wanted), width, percent, lower)
+    wanted = members.select("id", "doc_id", "line", "n_lines").join(in_blocks(members.select("id", "family", "n")), "id")
+    links = verified_links(pick_paragraphs(texts, wanted), width, percent, lower)
     found = connected_components(links).withColumnRenamed("node", "id")
     grouped = materialize(
         heads.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "components"
@@ -151,7 +178,9 @@ def repeated_paragraphs(
     )
     repeated = grouped.join(totals.drop("held"), "component").select(*alike, "component", "component_id")
     rows = materialize(
-        signed.drop("bands").join(materialize(repeated, "repeated"), alike).select("doc_id", "line", "component", "component_id").distinct(),
+        signed.join(materialize(repeated, "repeated"), alike)
+        .select("doc_id", "line", "n_lines", "component", "component_id")
+        .distinct(),
         "repeated-paragraphs",
     )
     firsts = materialize(
@@ -165,10 +194,11 @@ def repeated_paragraphs(
         "line",
         "component_id",
         ((F.col("doc_id") == F.col("component_id")) & (F.col("line") == F.col("first"))).alias("kept"),
+        *["n_lines"] * with_lengths,
     )
 
 
 def remove_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the paragraphs that repeat an earlier one."""
-    gone = repeated_paragraphs(docs, id_col, text_col).filter("not kept").withColumn("n_lines", F.lit(1))
+    gone = repeated_paragraphs(docs, id_col, text_col, with_lengths=True).filter("not kept")
     return remove_lines(docs, gone, id_col, text_col)

@@ -16,7 +16,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of 20 words or more that has an exact or near copy, with its component."""
-    return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+    return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"), with_lengths=True)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,6 +129,26 @@ def test_repeated_paragraphs_equal_all_pairs(documents):
     assert paragraphs.repeated_paragraphs(documents([])).collect() == []
 
 
+def test_repeated_paragraphs_of_short_lines(documents):
+    def wrapped(name, width):
+        words = [f"{name}{i}" for i in range(60)]
+        return "\n".join(" ".join(words[i : i + width]) for i in range(0, 60, width))
+
+    long = " ".join(f"long{i}" for i in range(30))
+    texts = [
+        f"{wrapped('a', 8)}\n\n{wrapped('verse', 6)}",
+        f"{wrapped('b', 8)}\n \n{wrapped('verse', 6)}\n\n{wrapped('c', 8)}",
+        f"{long}\n{wrapped('verse', 9)}\n{long} end\nshort line",
+        "short line\n\nshort line",
+    ]
+    found = paragraphs.repeated_paragraphs(documents(texts), with_lengths=True).collect()
+    assert {tuple(r) for r in found} == {
+        (0, 9, 0, True, 10), (1, 9, 0, False, 10), (2, 1, 0, False, 7), (2, 0, 2, True, 1), (2, 8, 2, False, 1)
+    }
+    left = {r["doc_id"]: r["text"] for r in paragraphs.remove_repeated_paragraphs(documents(texts)).collect()}
+    assert left == {0: texts[0], 1: f"{wrapped('b', 8)}\n \n\n{wrapped('c', 8)}", 2: f"{long}\nshort line", 3: texts[3]}
+
+
 def test_repeated_line_chunks_keep_their_first_place(documents):
     passage = "\n".join(f"line {i} of the shared passage" for i in range(30))
     texts = [None, "", "one line", f"first\n{passage}\nend", f"x\ny\n{passage}", f"{passage}\n", "own\nlines\nonly"]
