@@ -1,8 +1,8 @@
-"""From raw documents to token digests: the stages that make a training corpus.
+"""From raw documents to token ids: the stages that make a training corpus.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it
-keeps, with the columns of ``documents``; the last one returns digests of their
-ids. ``run`` applies all stages, writing each one's result before the next.
+keeps, with the columns of ``documents``; the last one returns their ids with
+digests. ``run`` applies all stages, writing each one's result before the next.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids with their digests."""
-    return piece_bpe.encode_documents(docs, piece_bpe.read_rank_file(), with_ids=False)
+    return piece_bpe.encode_documents(docs, piece_bpe.read_rank_file())
 
 
 STAGES = [

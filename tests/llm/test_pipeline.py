@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -15,3 +16,10 @@ def test_exact_copies_of_several_lines_leave_one_document(spark, documents):
     for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
         docs = stage(spark, docs, "")
     assert {r["doc_id"]: r["text"] for r in docs.collect()} == dict(enumerate(originals))
+
+
+def test_the_last_stage_returns_the_ids(spark, documents, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.piece_bpe, "read_rank_file", lambda: [bytes([i]) for i in range(256)])
+    rows = corpus_pipeline.encode(spark, documents(["two words", None]), "").collect()
+    assert sorted((r["doc_id"], len(r["ids"]) // 4) for r in rows) == [(0, 9), (1, 0)]
+    assert all(hashlib.sha256(r["ids"]).hexdigest() == r["ids_sha256"] for r in rows)
