@@ -122,11 +122,15 @@ def mix_sources(
     )
 
 
-def take_copies(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The mix itself: each row of ``docs`` as many times as ``mix`` says (see :func:`mix_sources`)."""
-    copies = mix.filter("copies > 0").select(F.col(id_col).alias("_id"), F.col("copies").alias("_copies")).distinct()
+def take_copies(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The mix itself: each row of ``docs`` as many times as ``mix`` says (see :func:`mix_sources`), also without an id."""
+    copies = (
+        mix.filter("copies > 0")
+        .select(F.col(id_col).alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
+        .distinct()
+    )
     return (
-        docs.join(copies, docs[id_col] == F.col("_id"))
+        docs.join(copies, docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_source")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )
