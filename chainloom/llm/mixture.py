@@ -6,6 +6,7 @@ the target is drawn: every document gets a random number, the ranking variable
 is the odds of that number over the odds of the wanted inclusion chance, and
 the documents with the least values are taken until the target is reached.
 This gives a sample of fixed size with the wanted chances, without replacement.
+All documents of a source have the same chance, so their order is a random one.
 """
 
 from __future__ import annotations
