@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainloom.llm import caps, hilbert, huffman, hyperminhash, line_chunks, line_rules, mixture, paragraphs, piece_bpe, toxicity
+from chainloom.llm import caps, hilbert, huffman, hyperminhash, line_chunks, line_rules, mixture, paragraphs, piece_bpe, substrings, toxicity
 from chainloom.session import new_work_path
 from chainloom.sources.tables import read_table
 
@@ -60,3 +61,14 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "token-blocks")
     huffman.store_documents(read_table(spark, tables_dir, "documents"), huffman.read_tokenizer(), path)
     return huffman.read_blocks(spark, path)
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice, as counts and a digest."""
+    results = [
+        F.length("body").cast("long").alias("n_bytes"),
+        (F.length("body") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    ]
+    return substrings.remove_repeated_bytes(read_table(spark, tables_dir, "documents"), *results)
