@@ -25,7 +25,7 @@ from chainloom.session import discard, materialize
 
 GRAM = 64
 #: Bytes of stretches that are sorted together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: An anchor with more different stretches than this is spread over several tasks.
 BUCKET_STRETCHES = 8192
 
@@ -73,8 +73,8 @@ def find_anchors(texts: DataFrame, length: int) -> DataFrame:
             data, offsets = flat_texts(batch.column(1))
             for low, high in chunks(offsets):
                 # A very long text is read in pieces that overlap by one string.
-                for piece in range(offsets[low], max(offsets[high] - length, offsets[low]) + 1, CHUNK_BYTES * 4):
-                    end = min(offsets[high], piece + CHUNK_BYTES * 4 + length - 1)
+                for piece in range(offsets[low], max(offsets[high] - length, offsets[low]) + 1, CHUNK_BYTES):
+                    end = min(offsets[high], piece + CHUNK_BYTES + length - 1)
                     bounds = np.clip(offsets[low : high + 1], piece, end) - piece
                     first, last, anchor = anchor_runs(data[piece:end], bounds, length)
                     text = np.searchsorted(offsets[low : high + 1], first + piece, "right") - 1 + low
