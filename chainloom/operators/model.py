@@ -8,16 +8,20 @@ ids that continue the stored ones in first-seen order. Token counters rise by
 the batch's occurrences (``rcnt``) and new nodes (``ncnt``). Nothing already
 stored is renumbered.
 
+What records bring (:class:`Changes`) does not depend on the model, so it can
+also be written by itself and merged later, many batches at once.
+
 Modes select the branches, as bits: 1 forward chain, 2 reverse chain, 4 posts
 and positions. Mode 0 is plain text with both chains.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions import grams as G
@@ -51,6 +55,21 @@ MODES = {
 }
 
 
+@dataclass
+class Changes:
+    """What records add to a model, whatever it holds. A branch that the mode leaves out is None.
+
+    ``grams`` has ``key, n, cnt, fwd_first, rev_first``, ``tokens`` has
+    ``ttext, first``, ``posts`` has ``post_id, post_date, last_ord, first_ord``
+    and ``positions`` has ``post_id, rnk, ttext, ord``.
+    """
+
+    grams: DataFrame | None = None
+    tokens: DataFrame | None = None
+    posts: DataFrame | None = None
+    positions: DataFrame | None = None
+
+
 def _max_seq(df: DataFrame, col: str = "seq") -> int:
     value = df.agg(F.max(col).alias("m")).first()["m"]
     return int(value) if value is not None else 0
@@ -63,32 +82,32 @@ def prepare_records(
     return NG.with_padded(NG.tokenize_records(records, profile=profile, max_len=max_len))
 
 
-def new_vocabulary(
-    token: DataFrame, records: DataFrame, bounds: NG.OrderBounds
-) -> DataFrame:
-    """Token texts of ``records`` missing from ``token``, with dense ids in first-seen order.
-
-    First seen means the least ``(ord, position)``; counters start at zero.
-    """
+def first_tokens(records: DataFrame, bounds: NG.OrderBounds, by: Sequence[str] = ()) -> DataFrame:
+    """``ttext, first`` for each token text of ``records``: where it is seen first, by ``(ord, position)``."""
     occ = records.select(
-        (F.col("ord") - F.lit(bounds.min_ord)).alias("_o"),
-        F.posexplode("tokens").alias("pos", "ttext"),
+        *by, (F.col("ord") - F.lit(bounds.min_ord)).alias("_o"), F.posexplode("tokens").alias("pos", "ttext")
     )
     key = first_seen([(F.col("_o"), bounds.ord_bits()), (F.col("pos"), bounds.pos_bits())])
-    firsts = occ.groupBy("ttext").agg(F.min(key).alias("_first"))
+    return occ.groupBy(*by, "ttext").agg(F.min(key).alias("first"))
+
+
+def new_tokens(token: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The texts of ``firsts`` missing from ``token``, with dense ids in first-seen order and counters of zero."""
     unseen = firsts.join(token.select("ttext"), "ttext", "left_anti")
-    start = _max_seq(token) + 1
-    return dense_ids(unseen, "_first", start=start).select(
-        "seq", "ttext", F.lit(0).cast("long").alias("rcnt"), F.lit(0).cast("long").alias("ncnt")
-    )
+    zero = F.lit(0).cast("long")
+    return dense_ids(unseen, "first", start=_max_seq(token) + 1).select("seq", "ttext", zero.alias("rcnt"), zero.alias("ncnt"))
+
+
+def new_vocabulary(token: DataFrame, records: DataFrame, bounds: NG.OrderBounds) -> DataFrame:
+    """Token texts of ``records`` missing from ``token``, with dense ids in first-seen order."""
+    return new_tokens(token, first_tokens(records, bounds))
 
 
 @dataclass
 class FoldResult:
-    """Tables a fold changed, ready to publish, plus the records it used."""
+    """Tables a fold changed, ready to publish."""
 
     changed: dict[str, DataFrame]
-    records: DataFrame
     persisted: list[DataFrame]
 
     def release(self) -> None:
@@ -99,122 +118,84 @@ class FoldResult:
 def merge_grams(stored: DataFrame, delta: DataFrame) -> DataFrame:
     """Stored grams full-outer-joined with a batch on ``(dir, key)``.
 
-    Columns: ``dir, key, n, seq`` (null for a new gram), ``old`` stored count,
-    ``add`` batch count and ``first`` (first-seen key, null for stored-only).
+    Columns: ``dir, key, n, seq`` (null for a new gram), the other stored
+    columns, ``old`` stored count, ``add`` batch count and ``first``
+    (first-seen key, null for stored-only).
     """
-    s = stored.select("dir", "key", F.col("n").alias("_sn"), "seq", F.col("myval").alias("old"))
+    own = [c for c in ("par", "tok", "sumval") if c in stored.columns]
+    s = stored.select("dir", "key", F.col("n").alias("_sn"), "seq", *own, F.col("myval").alias("old"))
     d = delta.select("dir", "key", F.col("n").alias("_dn"), F.col("cnt").alias("add"), "first")
     return s.join(d, ["dir", "key"], "full_outer").select(
         "dir",
         "key",
         F.coalesce("_sn", "_dn").alias("n"),
         "seq",
+        *own,
         F.coalesce("old", F.lit(0)).cast("long").alias("old"),
         F.coalesce("add", F.lit(0)).cast("long").alias("add"),
         "first",
     )
 
 
-def _train_grams(model: Model, train: DataFrame, spec: ModeSpec, token_all: DataFrame, max_n: int):
-    """Merged grams, new node rows and counter increments for the chain branches."""
-    bounds = NG.order_bounds(train)
-    counts = NG.forward_counts_first_seen(train, bounds, max_n=max_n)
+def _train_grams(model: Model, counts: DataFrame, spec: ModeSpec, token_all: DataFrame):
+    """Merged grams, the new node table and counter increments for the chain branches."""
     if spec.closed_vocab:
         counts = NG.keep_known_grams(counts, model.token)
     delta = NG.mirror(counts, forward=spec.forward, reverse=spec.reverse)
-    merged = merge_grams(model.flat_grams(), delta).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = merge_grams(model.nodes_with_grams(), delta).persist(StorageLevel.MEMORY_AND_DISK)
 
-    node_start = _max_seq(model.node) + 1
-    fresh = dense_ids(merged.filter(F.col("seq").isNull()).drop("seq"), "first", start=node_start)
+    fresh = dense_ids(merged.filter("seq is null").select("dir", "key", "n", "add", "first"), "first", start=_max_seq(merged) + 1)
     touched = merged.filter(F.col("add") > 0)
-    batch_ids = touched.filter(F.col("seq").isNotNull()).select("dir", "key", "seq").unionByName(
-        fresh.select("dir", "key", "seq")
-    )
     # Every prefix of a gram in the batch is itself in the batch, so parents
     # are looked up among the batch's grams only, never the whole model.
-    parents = batch_ids.select(
-        "dir", F.col("key").alias("_prefix"), F.col("seq").alias("_par")
-    )
+    parents = (
+        touched.filter("seq is not null").select("dir", "key", "seq").unionByName(fresh.select("dir", "key", "seq"))
+    ).select("dir", F.col("key").alias("_prefix"), F.col("seq").alias("_par"))
     tokens_by_text = token_all.select(F.col("ttext").alias("_last"), F.col("seq").alias("tok"))
     new_nodes = (
         fresh.withColumn("_prefix", G.key_prefix(F.col("key"), F.col("n")))
         .withColumn("_last", G.key_last(F.col("key")))
         .join(parents, ["dir", "_prefix"], "left")
         .join(tokens_by_text, "_last", "left")
-        .select(
-            "dir",
-            "n",
-            "key",
-            "seq",
-            F.when(F.col("n") == 1, F.col("dir").cast("long")).otherwise(F.col("_par")).alias("par"),
-            "tok",
-            F.col("add").alias("myval"),
-        )
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    increments = touched.filter(F.col("seq").isNotNull()).select("seq", "add")
-    node_out = (
-        model.node.join(increments, "seq", "left")
-        .select(
-            "seq", "par", "tok", (F.col("myval") + F.coalesce("add", F.lit(0))).alias("myval"), "sumval"
-        )
-        .unionByName(new_nodes.select("seq", "par", "tok", "myval", F.lit(0).cast("long").alias("sumval")))
+        .withColumn("par", F.when(F.col("n") == 1, F.col("dir").cast("long")).otherwise(F.col("_par")))
+        .select("dir", "n", "key", "seq", "par", "tok", F.col("add").alias("myval"), F.lit(0).cast("long").alias("sumval"))
+    )
+    kept = merged.filter("seq is not null").select(
+        "dir", "n", "key", "seq", "par", "tok", (F.col("old") + F.col("add")).alias("myval"), "sumval"
     )
-    grams_out = merged.filter(F.col("seq").isNotNull()).select(
-        "dir", "n", "key", "seq", (F.col("old") + F.col("add")).alias("myval")
-    ).unionByName(new_nodes.select("dir", "n", "key", "seq", "myval"))
     ends = touched.groupBy(G.key_last(F.col("key")).alias("ttext")).agg(
         F.sum("add").alias("_radd"), F.count_if(F.col("seq").isNull()).alias("_nadd")
     )
-    return merged, new_nodes, node_out, grams_out, ends
+    return merged, kept.unionByName(new_nodes), ends
 
 
-def _set_later(feed: str | None, ord_col: str) -> Column:
-    """Whether a later line of the same stream set the stored row (``feed, ord``) already."""
-    return F.coalesce((F.col("feed") == F.lit(feed)) & (F.col("ord") > F.col(ord_col)), F.lit(False))
+def last_posts(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``post_id, post_date, last_ord, first_ord``: each post's date by its last line, and the ords of its last and first."""
+    return valid.groupBy(*by, "post_id").agg(
+        F.max_by("post_date", "ord").alias("post_date"), F.max("ord").alias("last_ord"), F.min("ord").alias("first_ord")
+    )
 
 
-def upsert_posts(posts: DataFrame, valid: DataFrame, feed: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Posts after a batch, and the post ids with the ord of their last line.
+def upsert_posts(posts: DataFrame, last: DataFrame) -> DataFrame:
+    """Posts after a batch, of which ``last`` holds what :func:`last_posts` gives.
 
     The last valid line by ord sets the date, even when that date is earlier.
     Stored posts keep their ``seq``; new posts continue after the greatest
-    stored ``seq`` in order of their first valid line. ``feed`` names the
-    stream that ``valid`` is a part of; its parts may come in any order.
+    stored ``seq`` in order of their first valid line.
     """
-    per_post = valid.groupBy("post_id").agg(
-        F.max("ord").alias("last_ord"),
-        F.max_by("post_date", "ord").alias("_date"),
-        F.min("ord").alias("_first"),
-    )
-    keyed = posts.filter(F.col("post_id").isNotNull())
-    joined = keyed.join(per_post, "post_id", "full_outer")
-    stays = F.col("last_ord").isNull() | _set_later(feed, "last_ord")
-    set_by = [F.lit(feed).cast("string").alias("feed"), (F.col("last_ord") if feed else F.lit(None).cast("long")).alias("ord")]
-    kept = joined.filter(F.col("seq").isNotNull()).select(
-        "seq",
-        "post_id",
-        F.when(stays, F.col("post_date")).otherwise(F.col("_date")).alias("post_date"),
-        *[F.when(stays, F.col(name)).otherwise(value).alias(name) for name, value in zip(("feed", "ord"), set_by)],
-    )
-    start = _max_seq(posts) + 1
+    batch = last.select("post_id", F.col("post_date").alias("_date"), "last_ord", "first_ord")
+    joined = posts.filter("post_id is not null").join(batch, "post_id", "full_outer")
+    date = F.when(F.col("last_ord").isNull(), F.col("post_date")).otherwise(F.col("_date"))
+    kept = joined.filter("seq is not null").select("seq", "post_id", date.alias("post_date"))
     fresh = dense_ids(
-        joined.filter(F.col("seq").isNull()).select("post_id", "_date", "_first", "last_ord"), "_first", start=start
-    ).select("seq", "post_id", F.col("_date").alias("post_date"), *set_by)
-    anonymous = posts.filter(F.col("post_id").isNull())
-    return kept.unionByName(fresh).unionByName(anonymous), per_post.select("post_id", "last_ord")
-
-
-def ranked_last_lines(valid: DataFrame, last: DataFrame) -> DataFrame:
-    """``post_id, ord, rnk, ttext``: the last line's tokens from rank 1, then ``<END>``."""
-    lines = valid.join(
-        last.select("post_id", F.col("last_ord").alias("ord")), ["post_id", "ord"], "left_semi"
+        joined.filter("seq is null").select("post_id", F.col("_date").alias("post_date"), "first_ord"),
+        "first_ord",
+        start=_max_seq(posts) + 1,
     )
-    return lines.select(
-        "post_id", "ord", F.posexplode(F.array_append("tokens", F.lit(END))).alias("pos", "ttext")
-    ).select("post_id", "ord", (F.col("pos") + 1).cast("int").alias("rnk"), "ttext")
+    return kept.unionByName(fresh.select("seq", "post_id", "post_date")).unionByName(posts.filter("post_id is null"))
 
 
-def ranked_latest_tokens(valid: DataFrame) -> DataFrame:
+def ranked_latest_tokens(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``post_id, rnk, ttext, ord``: per rank, the token of the latest line reaching that rank.
 
     Loading line by line overwrites ranks 1..k+1 of a post each time, so a
@@ -224,37 +205,85 @@ def ranked_latest_tokens(valid: DataFrame) -> DataFrame:
     is combined map-side rank by rank.
     """
     exploded = valid.select(
-        "post_id", "ord", F.posexplode(F.array_append("tokens", F.lit(END))).alias("pos", "ttext")
+        *by, "post_id", "ord", F.posexplode(F.array_append("tokens", F.lit(END))).alias("pos", "ttext")
     )
-    return exploded.groupBy("post_id", (F.col("pos") + 1).cast("int").alias("rnk")).agg(
+    return exploded.groupBy(*by, "post_id", (F.col("pos") + 1).cast("int").alias("rnk")).agg(
         F.max_by("ttext", "ord").alias("ttext"), F.max("ord").alias("ord")
     )
 
 
-def upsert_positions(
-    posts_token: DataFrame, ranked: DataFrame, posts_out: DataFrame, token_all: DataFrame, feed: str | None = None
-) -> DataFrame:
+def upsert_positions(posts_token: DataFrame, ranked: DataFrame, posts_out: DataFrame, token_all: DataFrame) -> DataFrame:
     """Positions after a batch: ranks 1..k+1 of each updated post are overwritten.
 
-    Higher stored ranks (the tail of a longer earlier version) stay, and so do
-    ranks that a later line of the stream ``feed`` has set.
+    Higher stored ranks (the tail of a longer earlier version) stay.
     """
     filled = (
         ranked.join(posts_out.select("post_id", F.col("seq").alias("post_seq")), "post_id")
-        .join(token_all.select("ttext", F.col("seq").alias("tok_id")), "ttext", "left")
-        .select("post_seq", "rnk", F.col("tok_id").alias("_tok"), F.col("ord").alias("_ord"))
+        .join(token_all.select("ttext", F.col("seq").alias("_tok")), "ttext", "left")
+        .select("post_seq", "rnk", "_tok", F.lit(True).alias("_set"))
     )
     stored = posts_token.dropDuplicates(["post_seq", "rnk"])
-    stays = F.col("_ord").isNull() | _set_later(feed, "_ord")
     return stored.join(filled, ["post_seq", "rnk"], "full_outer").select(
-        "post_seq",
-        "rnk",
-        F.when(stays, F.col("tok_id")).otherwise(F.col("_tok")).alias("tok_id"),
-        F.when(stays, F.col("feed")).otherwise(F.lit(feed)).alias("feed"),
-        F.when(stays, F.col("ord")).otherwise(F.col("_ord") if feed else F.lit(None)).alias("ord"),
+        "post_seq", "rnk", F.when(F.col("_set"), F.col("_tok")).otherwise(F.col("tok_id")).alias("tok_id")
     )
 
 
+def changes_of(recs: DataFrame, mode: int, max_n: int = G.MAX_N, by: Sequence[str] = ()) -> tuple[Changes, NG.OrderBounds]:
+    """What prepared records bring under a load mode, apart for each value of the columns ``by``.
+
+    The bounds tell what the first-seen keys mean (:func:`chainloom.operators.ngrams.absolute_first`).
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {sorted(MODES)}")
+    spec = MODES[mode]
+    train = recs.filter("key_ok") if spec.valid_only else recs
+    valid = recs.filter("key_ok") if spec.posts else None
+    bounds = NG.order_bounds(recs)
+    changes = Changes()
+    if spec.forward or spec.reverse:
+        changes.grams = NG.forward_counts_first_seen(train, bounds, max_n=max_n, by=by)
+    if not spec.closed_vocab:
+        changes.tokens = first_tokens(train if spec.forward or spec.reverse else valid, bounds, by)
+    if valid is not None:
+        changes.posts = last_posts(valid, by)
+        changes.positions = ranked_latest_tokens(valid, by)
+    return changes, bounds
+
+
+def apply_changes(model: Model, changes: Changes, mode: int) -> FoldResult:
+    """The tables of ``model`` that ``changes`` alter, unwritten.
+
+    A changed ``grams`` table holds every node, so it serves as the node table too.
+    """
+    persisted: list[DataFrame] = []
+    changed: dict[str, DataFrame] = {}
+    token_all = model.token
+    if changes.tokens is not None:
+        token_all = model.token.unionByName(new_tokens(model.token, changes.tokens))
+    if changes.grams is not None:
+        merged, changed["grams"], ends = _train_grams(model, changes.grams, MODES[mode], token_all)
+        changed["node"] = changed["grams"].select("seq", "par", "tok", "myval", "sumval")
+        persisted.append(merged)
+        token_all = token_all.join(ends, "ttext", "left").select(
+            "seq",
+            "ttext",
+            (F.col("rcnt") + F.coalesce("_radd", F.lit(0))).cast("long").alias("rcnt"),
+            (F.col("ncnt") + F.coalesce("_nadd", F.lit(0))).cast("long").alias("ncnt"),
+        )
+    changed["token"] = token_all
+    if changes.posts is not None:
+        changed["posts"] = upsert_posts(model.posts, changes.posts)
+        positions = upsert_positions(model.posts_token, changes.positions, changed["posts"], token_all)
+        changed["posts_token"] = by_token(positions)
+    return FoldResult(changed=changed, persisted=persisted)
+
+
+def by_token(positions: DataFrame) -> DataFrame:
+    """Positions side by side by token, so that a search reads only the files and row groups of its terms."""
+    order = ["tok_id", "post_seq", "rnk"]
+    return positions.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def fold(
     model: Model,
     records: DataFrame,
@@ -262,57 +291,17 @@ def fold(
     profile: str = "lossless",
     max_len: int | None = None,
     max_n: int = G.MAX_N,
-    feed: str | None = None,
 ) -> FoldResult:
     """Fold ``records`` into ``model`` under load ``mode`` (0-7).
 
     ``records`` has ``ord`` and ``text``; keyed modes also need ``post_id``,
-    ``post_date`` and ``key_ok``. ``feed`` names the stream that the records are
-    a part of: whatever the order of its parts, the line with the greatest
-    ``ord`` decides. Returns the changed tables, unwritten.
+    ``post_date`` and ``key_ok``. Returns the changed tables, unwritten.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {sorted(MODES)}")
-    spec = MODES[mode]
     recs = prepare_records(records, profile, max_len).persist(StorageLevel.MEMORY_AND_DISK)
-    persisted = [recs]
-    train = recs.filter(F.col("key_ok")) if spec.valid_only else recs
-    valid = recs.filter(F.col("key_ok")) if spec.posts else None
-    changed: dict[str, DataFrame] = {}
-
-    token_all = model.token
-    trains = spec.forward or spec.reverse
-    token_source = None if spec.closed_vocab else (train if trains else valid)
-    if token_source is not None:
-        bounds = NG.order_bounds(token_source)
-        fresh_tokens = new_vocabulary(model.token, token_source, bounds)
-        token_all = model.token.unionByName(fresh_tokens)
-
-    if trains:
-        merged, new_nodes, node_out, grams_out, ends = _train_grams(model, train, spec, token_all, max_n)
-        persisted.extend([merged, new_nodes])
-        token_all = (
-            token_all.join(ends, "ttext", "left")
-            .select(
-                "seq",
-                "ttext",
-                (F.col("rcnt") + F.coalesce("_radd", F.lit(0))).cast("long").alias("rcnt"),
-                (F.col("ncnt") + F.coalesce("_nadd", F.lit(0))).cast("long").alias("ncnt"),
-            )
-        )
-        changed["node"] = node_out
-        changed["grams"] = grams_out
-    if token_source is not None or trains:
-        changed["token"] = token_all
-
-    if spec.posts:
-        posts_out, _ = upsert_posts(model.posts, valid, feed)
-        ranked = ranked_latest_tokens(valid)
-        changed["posts"] = posts_out
-        positions = upsert_positions(model.posts_token, ranked, posts_out, token_all, feed)
-        # Side by side by token, so that a search reads only the files and row groups of its terms.
-        changed["posts_token"] = positions.repartitionByRange("tok_id", "post_seq").sortWithinPartitions("tok_id", "post_seq")
-    return FoldResult(changed=changed, records=recs, persisted=persisted)
+    changes, _ = changes_of(recs, mode, max_n)
+    result = apply_changes(model, changes, mode)
+    result.persisted.append(recs)
+    return result
 
 
 def version_grams(model: Model) -> DataFrame:

@@ -10,6 +10,7 @@ the forward counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,10 @@ class OrderBounds:
     def pos_bits(self) -> int:
         return bits_for(self.max_len + 1)
 
+    def gram_bits(self, max_n: int = G.MAX_N) -> list[int]:
+        """Bits of the parts of a gram's first-seen key after the ord: direction, end position, length."""
+        return [1, self.pos_bits(), bits_for(max_n)]
+
 
 def order_bounds(df: DataFrame, seq_col: str = "padded", ord_col: str = "ord") -> OrderBounds:
     """The ord range and the longest sequence, from one small aggregation."""
@@ -91,22 +96,37 @@ def first_seen(parts: list[tuple[Column, int]]) -> Column:
     return F.struct(*[c.cast("long").alias(f"k{i}") for i, (c, _) in enumerate(parts)])
 
 
+def absolute_first(first: Column, bounds: OrderBounds, bits: list[int]) -> Column:
+    """A first-seen key as ``ord, rest``, comparable between sets of records with other bounds.
+
+    ``bits`` are those of the parts after the ord, as given to :func:`first_seen`.
+    """
+    low = sum(bits)
+    if bounds.ord_bits() + low <= 63:
+        ord_, rest = F.shiftright(first, low), first.bitwiseAND(F.lit((1 << low) - 1))
+    else:
+        ord_, rest = first["k0"], pack_order([(first[f"k{i + 1}"], width) for i, width in enumerate(bits)])
+    return F.struct((ord_ + F.lit(bounds.min_ord)).cast("long").alias("ord"), rest.cast("long").alias("rest"))
+
+
 def forward_counts_first_seen(
     df: DataFrame,
     bounds: OrderBounds,
     seq_col: str = "padded",
     ord_col: str = "ord",
     max_n: int = G.MAX_N,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``(key, n, cnt, fwd_first, rev_first)`` over the sequences of ``df``.
+    """``(key, n, cnt, fwd_first, rev_first)`` over the sequences of ``df``, apart for each value of ``by``.
 
     ``fwd_first`` orders a gram's first occurrence as a node id would be
     given: by record, forward before reverse, end position, longer first.
     ``rev_first`` is the same for the mirrored reverse gram, whose end
     position in the reversed sequence is ``len - pos + n``.
     """
-    ob, pb, nb = bounds.ord_bits(), bounds.pos_bits(), bits_for(max_n)
+    ob, (_, pb, nb) = bounds.ord_bits(), bounds.gram_bits(max_n)
     occ = df.select(
+        *by,
         (F.col(ord_col) - F.lit(bounds.min_ord)).alias("_o"),
         F.size(seq_col).alias("_len"),
         F.inline(G.occurrences(F.col(seq_col), max_n)),
@@ -117,7 +137,7 @@ def forward_counts_first_seen(
         [(F.col("_o"), ob), (F.lit(1), 1), (F.col("_len") - F.col("pos") + F.col("n"), pb), (longer_first, nb)]
     )
     return (
-        occ.groupBy("key")
+        occ.groupBy(*by, "key")
         .agg(
             F.count(F.lit(1)).alias("cnt"),
             F.min(fwd).alias("fwd_first"),

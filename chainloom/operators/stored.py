@@ -108,6 +108,15 @@ def stored_grams(token: DataFrame, node: DataFrame) -> DataFrame:
     )
 
 
+def nodes_with_grams(token: DataFrame, node: DataFrame) -> DataFrame:
+    """Every stored node with its gram: ``dir, n, key, seq, par, tok, myval, sumval``.
+
+    The first three are null for the seed nodes and those that reach no direction root.
+    """
+    grams = stored_grams(token, node).select("seq", "dir", "n", "key")
+    return node.join(grams, "seq", "left").select("dir", "n", "key", "seq", "par", "tok", "myval", "sumval")
+
+
 def forward_counts(grams: DataFrame) -> DataFrame:
     """``(key, n, cnt)`` of the forward grams of a flat gram table."""
     return grams.filter(F.col("dir") == 1).select("key", "n", F.col("myval").alias("cnt"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainloom.functions import grams as G
 from chainloom.functions import text as T
+from chainloom.operators import collocations as CO
 from chainloom.operators import ngrams as NG
 from chainloom.operators.records import plain_records
 from chainloom.plans.common import load
@@ -173,3 +174,8 @@ def approx_heavy_ngrams(spark: SparkSession, tables_dir: str, phi: float = 0.001
             F.col("cnt").cast("long").alias("est_cnt"),
         )
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``left_token, right_token, cnt, expected, g2`` for each pair of neighbouring tokens of a plain line."""
+    return CO.collocations(tokenized_lines(spark, tables_dir))

@@ -64,3 +64,14 @@ SELECT ttext, count(*)::BIGINT AS occurrences, count(DISTINCT ord)::BIGINT AS li
 
 COMPAT_TOKEN_LOSS = f"""WITH t AS (SELECT ord, {lossless_tokens("line")} AS lo, {compat_tokens("line")} AS co FROM text_lines)
 SELECT ord, len(lo)::INTEGER AS lossless, len(co)::INTEGER AS compat, lo = co AS same FROM t"""
+
+_CELLS = [("cnt", "r", "s"), ("r - cnt", "r", "n - s"), ("s - cnt", "n - r", "s"), ("n - r - s + cnt", "n - r", "n - s")]
+
+COLLOCATIONS = f"""WITH lines AS (SELECT {lossless_tokens("line")} AS t FROM text_lines),
+pairs AS (SELECT t[i] AS left_token, t[i + 1] AS right_token, count(*) AS cnt
+          FROM (SELECT t, unnest(generate_series(1, len(t) - 1)) AS i FROM lines) GROUP BY ALL),
+sums AS (SELECT *, sum(cnt) OVER (PARTITION BY left_token)::DOUBLE AS r, sum(cnt) OVER (PARTITION BY right_token)::DOUBLE AS s,
+                sum(cnt) OVER ()::DOUBLE AS n FROM pairs)
+SELECT left_token, right_token, cnt::BIGINT AS cnt, r * s / n AS expected,
+       2 * ({" + ".join(f"CASE WHEN {k} = 0 THEN 0 ELSE ({k}) * ln(({k}) / (({a}) * ({b}) / n)) END" for k, a, b in _CELLS)}) AS g2
+FROM sums"""

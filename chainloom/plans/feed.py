@@ -9,7 +9,7 @@ from chainloom.operators import feed as FD
 from chainloom.operators import ngrams as NG
 from chainloom.operators import posts as PO
 from chainloom.operators import records as R
-from chainloom.operators.model import merge_grams, new_vocabulary, ranked_last_lines, upsert_positions, upsert_posts
+from chainloom.operators.model import last_posts, merge_grams, new_vocabulary, ranked_latest_tokens, upsert_positions, upsert_posts
 from chainloom.operators.ids import dense_ids
 from chainloom.plans.common import load
 from chainloom.session import materialize, new_work_path
@@ -214,18 +214,17 @@ def upsert_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``post_id, seq, post_date`` after upserting the valid lines; the last line wins."""
     posts = source_model(spark, tables_dir).posts
     valid = R.keyed_records(feed(spark, tables_dir)).filter(F.col("key_ok"))
-    out, _ = upsert_posts(posts, valid)
-    return out.filter(F.col("post_id").isNotNull()).select("post_id", "seq", "post_date")
+    return upsert_posts(posts, last_posts(valid)).filter(F.col("post_id").isNotNull()).select("post_id", "seq", "post_date")
 
 
 def upsert_post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``post_seq, rnk, tok_id`` after overwriting each post's ranks from its last line."""
+    """``post_seq, rnk, tok_id`` after each valid line in turn has overwritten its post's ranks."""
     model = source_model(spark, tables_dir)
-    valid = valid_posts(spark, tables_dir, reuse=True)
-    token_all = model.token.unionByName(new_vocabulary(model.token, valid, NG.order_bounds(valid)))
-    posts_out, last = upsert_posts(model.posts, valid)
-    ranked = ranked_last_lines(valid, last)
-    return upsert_positions(model.posts_token, ranked, posts_out, token_all).select("post_seq", "rnk", "tok_id")
+    recs = keyed_records(spark, tables_dir, reuse=True)
+    valid = recs.filter("key_ok")
+    token_all = model.token.unionByName(new_vocabulary(model.token, recs, NG.order_bounds(recs)))
+    posts_out = upsert_posts(model.posts, last_posts(valid))
+    return upsert_positions(model.posts_token, ranked_latest_tokens(valid), posts_out, token_all)
 
 
 def growth_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

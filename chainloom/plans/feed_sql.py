@@ -127,19 +127,21 @@ UNION ALL
 SELECT post_id, (SELECT max(seq) FROM post_registry) + row_number() OVER (ORDER BY first_ord), post_date FROM fresh"""
 
 UPSERT_POST_TOKENS = f"""WITH {_RECS},
-v AS (SELECT post_id, arg_max(tokens, ord) AS tokens, min(ord) AS first_ord FROM recs_s WHERE key_ok GROUP BY post_id),
+v AS (SELECT post_id, min(ord) AS first_ord FROM recs_s WHERE key_ok GROUP BY post_id),
 stored AS (SELECT post_id, seq FROM post_registry WHERE post_id IS NOT NULL),
 seqs AS (SELECT post_id, seq FROM stored
          UNION ALL
          SELECT post_id, (SELECT max(seq) FROM post_registry) + row_number() OVER (ORDER BY first_ord)
          FROM v WHERE post_id NOT IN (SELECT post_id FROM stored)),
-t AS (SELECT ord, generate_subscripts(tokens, 1) AS pos, unnest(tokens) AS ttext FROM recs_s WHERE key_ok),
+t AS (SELECT ord, generate_subscripts(tokens, 1) AS pos, unnest(tokens) AS ttext FROM recs_s),
 first AS (SELECT ttext, min((ord, pos)) AS f FROM t WHERE ttext NOT IN (SELECT ttext FROM lex_entries) GROUP BY ttext),
 vocab AS (SELECT ttext, seq FROM lex_entries
           UNION ALL SELECT ttext, (SELECT max(seq) FROM lex_entries) + row_number() OVER (ORDER BY f) FROM first),
-filled AS (SELECT seqs.seq AS post_seq, generate_subscripts(list_append(v.tokens, '<END>'), 1) AS rnk,
-                  unnest(list_append(v.tokens, '<END>')) AS ttext
-           FROM v JOIN seqs ON seqs.post_id = v.post_id),
+written AS (SELECT post_id, ord, generate_subscripts(list_append(tokens, '<END>'), 1) AS rnk,
+                   unnest(list_append(tokens, '<END>')) AS ttext
+            FROM recs_s WHERE key_ok),
+filled AS (SELECT seqs.seq AS post_seq, rnk, arg_max(ttext, ord) AS ttext
+           FROM written JOIN seqs ON seqs.post_id = written.post_id GROUP BY ALL),
 filled_ids AS (SELECT post_seq, rnk::INTEGER AS rnk, vocab.seq AS tok_id FROM filled JOIN vocab ON vocab.ttext = filled.ttext)
 SELECT post_seq, rnk, tok_id FROM filled_ids
 UNION ALL

@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainloom.functions import grams as G
+from chainloom.operators import language_model as LM
 from chainloom.operators import records as R
-from chainloom.operators.model import fold, version_grams
+from chainloom.operators.model import fold, prepare_records, version_grams
+from chainloom.operators.stored import forward_counts
 from chainloom.plans.common import load
 from chainloom.plans.feed import decode_latin1
-from chainloom.session import new_work_path
+from chainloom.session import materialize, new_work_path
 from chainloom.sources.store import Model, ModelStore, source_model
 from chainloom.sources.tables import read_table
+from chainloom.sources.text_files import read_text_lines
+from chainloom.streaming.log import append_changes
 
 
 def open_store(spark: SparkSession, store_root: str | None, label: str) -> ModelStore:
@@ -33,19 +38,17 @@ def fold_and_publish(
     profile: str = "lossless",
     max_len: int | None = None,
     quarantine: DataFrame | None = None,
-    feed: str | None = None,
 ) -> Model:
     """Fold ``records`` into ``model`` and publish the result, once per ``tag``.
 
     A tag already in the store means the batch was published before (a
-    replay after a restart): the newest version is returned unchanged. Parts
-    of one stream carry its name in ``feed`` and may come in any order.
+    replay after a restart): the newest version is returned unchanged.
     """
     if store.has_tag(tag):
         latest = store.latest(model)
         assert latest is not None
         return latest
-    result = fold(model, records, mode, profile=profile, max_len=max_len, feed=feed)
+    result = fold(model, records, mode, profile=profile, max_len=max_len)
     try:
         return store.publish(model, result.changed, tag, quarantine=quarantine)
     finally:
@@ -175,6 +178,35 @@ def load_plain_corpus(spark: SparkSession, tables_dir: str, store_root: str | No
     return version_grams(load_plain(spark, records, tables_dir, store_root, "lossless", "plain"))
 
 
+def export_language_model(
+    spark: SparkSession, tables_dir: str, arpa_dir: str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """``gram, prob, backoff``: the forward chain after a load of the plain lines as a smoothed language model.
+
+    It is written to ``arpa_dir`` as ARPA text too.
+    """
+    records = R.plain_records(load(spark, tables_dir, "text_lines"))
+    model = load_plain(spark, records, tables_dir, store_root, "lossless", "plain")
+    smoothed = materialize(LM.smooth(forward_counts(model.flat_grams())), "language-model")
+    LM.write_arpa(smoothed, arpa_dir or new_work_path(spark, "arpa"))
+    return smoothed.select(G.key_gram(F.col("key")).alias("gram"), "prob", "backoff")
+
+
+def load_post_files(
+    spark: SparkSession, files: str, tables_dir: str, store_root: str | None = None, max_token_length: int = 255
+) -> DataFrame:
+    """Mode 7 over keyed text files, in the order of their names; ``post_id, post_date, rnk, ttext``.
+
+    Every byte is read as one character, only a line feed ends a line, and longer
+    tokens are cut into pieces of ``max_token_length``.
+    """
+    records, quarantine = keyed_input(read_text_lines(spark, files, "latin1"))
+    store = open_store(spark, store_root, "post-files")
+    base = store.latest(source_model(spark, tables_dir))
+    mark = input_mark(spark.read.text(files))
+    return index_rows(fold_and_publish(base, records, 7, store, f"files:{mark}", max_len=max_token_length, quarantine=quarantine))
+
+
 def load_plain_corpus_compat(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Mode 0 with compat tokens; ``dir, gram, cnt``."""
     records = R.plain_records(load(spark, tables_dir, "text_lines"))
@@ -197,17 +229,17 @@ def batch_numbers(lines: DataFrame) -> list[int]:
 def load_in_batches(
     spark: SparkSession, tables_dir: str, store_root: str | None = None, mode: int = 3
 ) -> DataFrame:
-    """Fold the feed batch by batch, one version per batch; ``ttext, rcnt, ncnt`` at the end.
+    """Load the feed batch by batch, one version per batch; ``ttext, rcnt, ncnt`` at the end.
 
-    Each version is tagged with its batch number, so rerunning the job after
-    a failure skips the batches already published.
+    A version holds what its batch brings, and all are merged into the model at
+    the end. Each is tagged with its batch number, so rerunning the job after a
+    failure skips the batches already published.
     """
     store = open_store(spark, store_root, "batches")
     lines = load(spark, tables_dir, "post_feed")
     base = source_model(spark, tables_dir)
-    model = store.latest(base)
-    assert model is not None
     for batch in batch_numbers(lines):
-        records, quarantine = keyed_input(lines.filter(F.col("batch_no") == batch))
-        model = fold_and_publish(model, records, mode, store, tag=f"batch:{batch}", quarantine=quarantine)
-    return token_counter_rows(model)
+        if not store.has_tag(f"batch:{batch}"):
+            records, quarantine = keyed_input(lines.filter(F.col("batch_no") == batch))
+            append_changes(store, prepare_records(records), mode, f"batch:{batch}", quarantine)
+    return token_counter_rows(store.latest(base))

@@ -115,3 +115,16 @@ delta AS (SELECT dir, gram, count(*) AS add FROM occ GROUP BY dir, gram)
 SELECT d.dir::INTEGER AS dir, d.gram, coalesce(s.myval, 0)::BIGINT AS old_cnt,
        (coalesce(s.myval, 0) + d.add)::BIGINT AS new_cnt
 FROM delta d LEFT JOIN sg s ON s.dir = d.dir AND s.gram = d.gram"""
+
+# Each gram's probability from the counts of all its shorter forms, whether stored or not.
+EXPORT_LANGUAGE_MODEL = f"""WITH c AS (SELECT gram, cnt FROM ({LOAD_PLAIN_CORPUS}) WHERE dir = 1 AND cnt > 0),
+ctx AS (SELECT gram[:-2] AS h, sum(cnt)::DOUBLE AS total, count(*) AS kinds FROM c WHERE len(gram) > 1 GROUP BY 1),
+u AS (SELECT gram[2:] AS gram, sum(cnt)::DOUBLE AS u FROM c WHERE len(gram) = 2 GROUP BY 1),
+p1 AS (SELECT c.gram, coalesce(u.u, 0) / (SELECT sum(u) FROM u) AS p FROM c LEFT JOIN u ON u.gram = c.gram[-1:]),
+p2 AS (SELECT p1.gram, CASE WHEN len(p1.gram) < 2 OR total IS NULL THEN p ELSE (coalesce(c.cnt, 0) + kinds * p) / (total + kinds) END AS p
+       FROM p1 LEFT JOIN c ON c.gram = p1.gram[-2:] LEFT JOIN ctx ON ctx.h = p1.gram[-2:-2]),
+p3 AS (SELECT p2.gram, CASE WHEN len(p2.gram) < 3 OR total IS NULL THEN p ELSE (coalesce(c.cnt, 0) + kinds * p) / (total + kinds) END AS p
+       FROM p2 LEFT JOIN c ON c.gram = p2.gram[-3:] LEFT JOIN ctx ON ctx.h = p2.gram[-3:-2]),
+p4 AS (SELECT p3.gram, CASE WHEN len(p3.gram) < 4 OR total IS NULL THEN p ELSE (coalesce(c.cnt, 0) + kinds * p) / (total + kinds) END AS p
+       FROM p3 LEFT JOIN c ON c.gram = p3.gram[-4:] LEFT JOIN ctx ON ctx.h = p3.gram[-4:-2])
+SELECT p4.gram, p AS prob, kinds / (total + kinds) AS backoff FROM p4 LEFT JOIN ctx ON ctx.h = p4.gram"""

@@ -10,7 +10,7 @@ from chainloom.operators import chain as CH
 from chainloom.operators import posts as PO
 from chainloom.operators.stored import stored_grams
 from chainloom.plans.corpus import padded_lines
-from chainloom.session import new_work_path
+from chainloom.session import materialize, new_work_path
 from chainloom.sources.export import export_tsv
 from chainloom.sources.store import ModelStore, source_model
 from chainloom.sources.tables import read_table
@@ -19,7 +19,8 @@ from chainloom.sources.tables import read_table
 def grams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored trie as flat grams (``dir, n, key, gram, seq, par, tok, myval, path_min``)."""
     model = source_model(spark, tables_dir)
-    return stored_grams(model.token, model.node)
+    # Written once: most jobs read it several times.
+    return materialize(stored_grams(model.token, model.node), "stored-grams")
 
 
 def transition_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ manifest row points at, which readers never see.
 Each manifest row also carries a ``tag`` (a load batch or a stream
 micro-batch). Loads that are replayed check the tag and skip themselves, so
 folding the same batch twice never doubles its counts.
+
+A version may also hold nothing but *changes*. They wait until somebody opens
+the newest version, and are then merged into its tables, once.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chainloom.session import materialize
 from chainloom.sources.tables import MODEL_SCHEMAS, SOURCE_TABLES, read_model_table, table_path
 
 ROLES = ("token", "node", "posts", "posts_token")
@@ -32,7 +37,10 @@ GRAMS_SCHEMA = T.StructType(
         T.StructField("n", T.IntegerType()),
         T.StructField("key", T.StringType()),
         T.StructField("seq", T.LongType()),
+        T.StructField("par", T.LongType()),
+        T.StructField("tok", T.LongType()),
         T.StructField("myval", T.LongType()),
+        T.StructField("sumval", T.LongType()),
     ]
 )
 MANIFEST_SCHEMA = T.StructType(
@@ -46,6 +54,10 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("grams", T.StringType()),
         T.StructField("quarantine", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("changes", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
+        T.StructField("mode", T.IntegerType()),
+        T.StructField("without", T.ArrayType(T.IntegerType())),
     ]
 )
 
@@ -62,13 +74,17 @@ class Model:
     version: int = 0
     paths: dict[str, str | None] = field(default_factory=dict)
 
+    def nodes_with_grams(self) -> DataFrame:
+        """Every node with its gram, worked out once where no gram table is stored."""
+        if self.grams is None:
+            from chainloom.operators.stored import nodes_with_grams
+
+            self.grams = materialize(nodes_with_grams(self.token, self.node), "grams")
+        return self.grams
+
     def flat_grams(self) -> DataFrame:
         """``(dir, n, key, seq, myval)`` for every stored non-seed gram."""
-        if self.grams is not None:
-            return self.grams
-        from chainloom.operators.stored import stored_grams
-
-        return stored_grams(self.token, self.node).select("dir", "n", "key", "seq", "myval")
+        return self.nodes_with_grams().filter("dir is not null").select("dir", "n", "key", "seq", "myval")
 
 
 def model_from_paths(spark: SparkSession, paths: dict[str, str | None], version: int = 0) -> Model:
@@ -103,12 +119,10 @@ class ModelStore:
                 return None
             raise
 
-    def latest_row(self):
-        """The manifest row of the newest published version, or None."""
+    def rows(self) -> list[Row]:
+        """The manifest in the order of versions, one small row each; a merged version has one for its changes too."""
         manifest = self._manifest()
-        if manifest is None:
-            return None
-        return manifest.orderBy(F.col("version").desc()).limit(1).first()
+        return [] if manifest is None else manifest.orderBy("version", F.col("changes").isNull()).collect()
 
     def has_tag(self, tag: str) -> bool:
         """Whether a version with this tag is already published."""
@@ -117,13 +131,53 @@ class ModelStore:
             return False
         return manifest.filter(F.col("tag") == tag).limit(1).count() > 0
 
+    def open(self, row: Row) -> Model:
+        """The model of a version with tables."""
+        return model_from_paths(self.spark, {name: row[name] for name in (*ROLES, "grams")}, version=int(row["version"]))
+
     def latest(self, base: Model | None = None) -> Model | None:
-        """The newest published model, else ``base``."""
-        row = self.latest_row()
-        if row is None:
-            return base
-        paths = {name: row[name] for name in (*ROLES, "grams")}
-        return model_from_paths(self.spark, paths, version=int(row["version"]))
+        """The newest published model, else ``base``. Changes that wait are merged first.
+
+        Where the store only has changes, they are merged into ``base``.
+        """
+        rows = self.rows()
+        written = [r for r in rows if not r["changes"]]
+        model = self.open(written[-1]) if written else base
+        waiting = [r for r in rows if r["changes"] and (not written or r["version"] > written[-1]["version"])]
+        while waiting:
+            from chainloom.streaming.log import merge_waiting
+
+            assert model is not None, "changes need the model that they were made to"
+            own = list(takewhile(lambda r: r["mode"] == waiting[0]["mode"], waiting))
+            earlier = [r for r in rows if r["changes"] and r["version"] < own[0]["version"]]
+            model, waiting = merge_waiting(self, model, own, earlier), waiting[len(own) :]
+        return model
+
+    def _commit(self, version: int, tag: str, quarantine: DataFrame | None, folder: str, **columns) -> None:
+        """Write the manifest row, after all else."""
+        if quarantine is not None:
+            columns["quarantine"] = f"{folder}/quarantine"
+            quarantine.write.mode("errorifexists").parquet(columns["quarantine"])
+        columns |= {"version": version, "tag": tag, "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)}
+        row = tuple(columns.get(name) for name in MANIFEST_SCHEMA.names)
+        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def _next(self, base_version: int = 0) -> int:
+        manifest = self._manifest()
+        newest = manifest.agg(F.max("version")).first()[0] if manifest is not None else None
+        return (base_version if newest is None else newest) + 1
+
+    def _folder(self, version: int) -> str:
+        # A load that was killed leaves its folder behind; the next attempt must not meet it.
+        return f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+
+    def append(self, changes: dict[str, DataFrame], mode: int, tag: str, quarantine: DataFrame | None = None) -> None:
+        """Write ``changes`` made under a load mode as the next version, without touching the model's tables."""
+        version = self._next()
+        folder = self._folder(version)
+        for name, df in changes.items():
+            df.write.mode("errorifexists").parquet(f"{folder}/changes/{name}")
+        self._commit(version, tag, quarantine, folder, changes=f"{folder}/changes", parts=list(changes), mode=mode)
 
     def publish(
         self,
@@ -131,49 +185,37 @@ class ModelStore:
         changed: dict[str, DataFrame],
         tag: str,
         quarantine: DataFrame | None = None,
+        version: int | None = None,
+        without: list[int] | None = None,
     ) -> Model:
-        """Write the ``changed`` tables as the next version, then its manifest row.
+        """Write the ``changed`` tables as the next version, or as the tables of ``version``, then its manifest row.
 
         Unchanged tables keep pointing at ``base``'s files. A ``grams`` table
-        is dropped from the version when the node table changes without it.
+        holds every node and is written as the node table too; it is dropped
+        when the node table changes without it. ``without`` lists
+        the load batches that were taken back.
         """
-        latest = self.latest_row()
-        version = (int(latest["version"]) if latest is not None else base.version) + 1
-        # A load that was killed leaves its folder behind; the next attempt must not meet it.
-        folder = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        version = version or self._next(base.version)
+        folder = self._folder(version)
         paths: dict[str, str | None] = {name: base.paths.get(name) for name in (*ROLES, "grams")}
         if "node" in changed and "grams" not in changed:
             paths["grams"] = None
         for name, df in changed.items():
-            path = f"{folder}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
-        quarantine_path = None
-        if quarantine is not None:
-            quarantine_path = f"{folder}/quarantine"
-            quarantine.write.mode("errorifexists").parquet(quarantine_path)
-        row = (
-            version,
-            tag,
-            paths["token"],
-            paths["node"],
-            paths["posts"],
-            paths["posts_token"],
-            paths["grams"],
-            quarantine_path,
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-        )
-        self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest_path
-        )
+            if name != "node" or "grams" not in changed:
+                df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+                paths[name] = f"{folder}/{name}"
+        if "grams" in changed:
+            paths["node"] = paths["grams"]
+        self._commit(version, tag, quarantine, folder, **paths, without=without)
         return model_from_paths(self.spark, paths, version=version)
 
     def versions(self) -> DataFrame:
-        """The manifest: one row per published version."""
+        """One manifest row per published version; that of its tables once its changes are merged."""
         manifest = self._manifest()
         if manifest is None:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return manifest
+        written = manifest.filter("changes is null")
+        return written.unionByName(manifest.join(written.select("version"), "version", "left_anti").select(manifest.columns))
 
 
 def init_model(spark: SparkSession) -> Model:

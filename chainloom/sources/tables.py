@@ -28,14 +28,11 @@ NODE_SCHEMA = T.StructType(
         T.StructField("sumval", T.LongType()),
     ]
 )
-# The stream and the line of it that last set a row; null where a load set it.
-SET_BY = [T.StructField("feed", T.StringType()), T.StructField("ord", T.LongType())]
 POSTS_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("post_id", T.LongType()),
         T.StructField("post_date", T.TimestampNTZType()),
-        *SET_BY,
     ]
 )
 POSTS_TOKEN_SCHEMA = T.StructType(
@@ -43,7 +40,6 @@ POSTS_TOKEN_SCHEMA = T.StructType(
         T.StructField("post_seq", T.LongType()),
         T.StructField("rnk", T.IntegerType()),
         T.StructField("tok_id", T.LongType()),
-        *SET_BY,
     ]
 )
 
