@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.llm import caps, hilbert, huffman, hyperminhash, line_chunks, line_rules, mixture, paragraphs, piece_bpe, substrings, toxicity
+from chainloom.llm import caps, hilbert, huffman, hyperminhash, line_chunks, line_rules, mixture, passages, piece_bpe, substrings, toxicity
 from chainloom.session import new_work_path
 from chainloom.sources.tables import read_table
 
@@ -16,8 +16,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every paragraph of 20 words or more that has an exact or near copy, with its component."""
-    return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"), with_lengths=True)
+    """Every passage that another place holds too, exactly or nearly, with its component."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
