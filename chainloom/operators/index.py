@@ -17,12 +17,12 @@ ORDERS = {"by_post": ["tok_id", "post_seq", "rnk"], "by_rank": ["tok_id", "rnk",
 SCHEMA = "tok_id bigint, post_seq bigint, rnk int"
 
 
-def write_index(posts_token: DataFrame, path: str) -> None:
-    """Write both orders of the positions that have a token under ``path``."""
+def write_index(posts_token: DataFrame, path: str, files: int | None = None) -> None:
+    """Write both orders of the positions that have a token under ``path``, in as many ``files`` each as Spark thinks fit."""
     spark = posts_token.sparkSession
     rows = posts_token.filter("tok_id is not null").dropDuplicates(["post_seq", "rnk"]).select("tok_id", "post_seq", "rnk")
     for name, order in ORDERS.items():
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{path}/{name}")
+        rows.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order).write.parquet(f"{path}/{name}")
         key = F.struct(*order[:2])
         spark.read.schema(SCHEMA).parquet(f"{path}/{name}").groupBy(F.col("_metadata.file_path").alias("file")).agg(
             F.min(key).alias("first"), F.max(key).alias("last")
