@@ -6,11 +6,12 @@ the text itself says: among the words that could start one, in every window of
 share a passage of ``WORDS + WINDOW - 1`` words, 51, also share a whole
 paragraph of it, however their lines break.
 
-Paragraphs are signed with MinHash, and those that agree in a whole band are
-verified on their full sets of word runs. With 10 bands of 3 values a pair at a
-similarity of 0.8 is missed with a chance of 1 in 1,000, and each passage has
-several chances. The first paragraph of each component stays, and the others
-are joined to the passages that are removed.
+Equal paragraphs are one class. Classes are signed with MinHash, and each class
+of a band is compared with one other of it, another one in every band, on their
+full sets of word runs. With 4 bands of 2 values a pair at a similarity of 0.8
+meets with a chance of 0.98, and a long passage has several paragraphs. The
+first paragraph of each component stays, and the others are joined to the
+passages that are removed.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm.components import connected_components
-from chainloom.llm.families import in_blocks, sorted_ties, verified_links
+from chainloom.llm.families import band_ties
 from chainloom.llm.substrings import without_spans
 from chainloom.llm.words import chunks, flat_texts, mix, shingles, span_hashes, word_spans
 from chainloom.session import discard, materialize
 
 WORDS, WINDOW = 20, 32
-BANDS, ROWS = 10, 3
+BANDS, ROWS = 4, 2
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -59,10 +60,10 @@ def paragraph_starts(values: np.ndarray, first: np.ndarray, counts: np.ndarray)
 
 
 def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
-    """``doc_id, first, stop, n, s1, s2, bands`` for the paragraphs of ``texts`` (``doc_id, text``).
+    """``doc_id, at, first, stop, s1, s2, bands`` for the paragraphs of ``texts`` (``doc_id, text``).
 
-    ``first`` and ``stop`` are bytes of the text. ``n`` counts the paragraph's distinct
-    runs of ``width`` words; ``s1`` and ``s2`` are equal for equal sets.
+    ``at`` numbers a text's paragraphs, ``first`` and ``stop`` are bytes of it. ``s1`` and ``s2`` are equal for
+    equal sets of runs of ``width`` words.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +79,7 @@ def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
                     continue
                 text = np.searchsorted(runs, starts, "right") - 1
                 word = starts - runs[text] + words[text]
+                number = np.arange(len(text)) - np.searchsorted(text, text)
                 sets = np.sort(values[starts[:, None] + np.arange(WORDS - width + 1)], axis=1)
                 new = np.ones(sets.shape, bool)
                 new[:, 1:] = sets[:, 1:] != sets[:, :-1]
@@ -89,11 +91,25 @@ def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
                 sums = [np.where(new, x, np.uint64(0)).sum(axis=1, dtype=np.uint64).view(np.int64) for x in (sets, mix(sets ^ np.uint64(1)))]
                 lists = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * BANDS, bands.view(np.int64).reshape(-1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(low + text)), *map(pa.array, [*places, new.sum(axis=1), *sums]), lists],
-                    ["doc_id", "first", "stop", "n", "s1", "s2", "bands"],
+                    [batch.column(0).take(pa.array(low + text)), *map(pa.array, [number.astype(np.int32), *places, *sums]), lists],
+                    ["doc_id", "at", "first", "stop", "s1", "s2", "bands"],
                 )
 
-    return texts.mapInArrow(sign, "doc_id bigint, first int, stop int, n bigint, s1 bigint, s2 bigint, bands array<bigint>")
+    return texts.mapInArrow(sign, "doc_id bigint, at int, first int, stop int, s1 bigint, s2 bigint, bands array<bigint>")
+
+
+def word_sets(paragraphs: DataFrame, width: int, lower: bool) -> DataFrame:
+    """``id, runs`` for each of ``paragraphs`` (``id, text``): the distinct hashes of its runs of ``width`` words."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_texts(batch.column(1))
+            opens, closes, words = word_spans(data, offsets)
+            values, bounds = shingles(span_hashes(data, opens, closes, lower), words, width)
+            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "runs"])
+
+    return paragraphs.mapInArrow(hashed, "id bigint, runs array<bigint>").withColumn("runs", F.array_distinct("runs"))
 
 
 def repeated_passages(
@@ -103,9 +119,10 @@ def repeated_passages(
 
     ``first`` and ``stop`` are bytes of the text. Paragraphs are linked when
     100 times the number of runs of ``width`` words that both have is at least
-    ``percent`` times the number that either has. Paragraphs of a text that
-    overlap or touch are one passage, where all of them are kept or all are
-    not. ``component_id`` is the least id of a document that holds a paragraph
+    ``percent`` times the number that either has. Paragraphs that follow each
+    other in a text, with fewer than 13 words between them, are one passage,
+    where all of them are kept or all are not. Up to 31 words at either end of a
+    shared passage may be left out. ``component_id`` is the least id of a document that holds a paragraph
     linked to one of the passage, and ``kept`` marks first occurrences.
 
     Texts that are null or have fewer than ``WORDS`` words, and rows without
@@ -116,42 +133,47 @@ def repeated_passages(
         "doc_id is not null and text is not null"
     )
     signed = materialize(sign_passages(texts, width, lower), "passages")
-    alike = ["n", "s1", "s2"]
+    alike = ["s1", "s2"]
     place = F.struct("doc_id", "first", "stop")
     heads = materialize(
         signed.groupBy(*alike)
-        .agg(F.min(place).alias("head"), F.max(place).alias("last"), F.first("bands").alias("bands"))
-        .select(F.monotonically_increasing_id().alias("id"), *alike, "head.*", (F.col("head") != F.col("last")).alias("several"), "bands"),
+        .agg(F.min(place).alias("head"), F.count(F.lit(1)).alias("held"), F.first("bands").alias("bands"))
+        .select(F.monotonically_increasing_id().alias("id"), *alike, "head", "held", "bands"),
         "passage-classes",
     )
     places = materialize(signed.drop("bands"), "passage-places")
     discard(signed)
-    keys = heads.select("id", F.posexplode("bands").alias("band", "value"))
-    keys = keys.select("id", F.col("value").bitwiseXOR(F.xxhash64("band")).alias("key"))
-    families = connected_components(sorted_ties(keys)).select(F.col("node").alias("id"), F.col("component").alias("family"))
-    members = materialize(heads.select("id", "doc_id", "first", "stop", "n").join(families, "id"), "passage-members")
-    wanted = members.join(in_blocks(members.select("id", "family", "n")).drop("family"), "id")
-    picks = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("id", "family", "left", "right", "first", "stop")).alias("picks"))
-    cut = F.expr(
-        "inline(transform(picks, p -> named_struct('id', p.id, 'family', p.family, 'left', p.left, 'right', p.right,"
-        " 'text', cast(substring(body, p.first + 1, p.stop - p.first) as string))))"
-    )
+    ties = materialize(band_ties(heads.select("id", F.posexplode("bands").alias("band", "value"))), "passage-ties")
+    tied = ties.select(F.col("a").alias("id")).unionAll(ties.select(F.col("b").alias("id"))).distinct()
+    picks = heads.select("id", "head.*").join(tied, "id").groupBy("doc_id").agg(F.collect_list(F.struct("id", "first", "stop")).alias("picks"))
+    cut = F.expr("inline(transform(picks, p -> struct(p.id as id, cast(substring(body, p.first + 1, p.stop - p.first) as string) as text)))")
     bodies = texts.select("doc_id", F.col("text").cast("binary").alias("body")).join(picks, "doc_id").select(cut)
-    found = connected_components(verified_links(bodies, width, percent, lower)).withColumnRenamed("node", "id")
+    # A repeated row gives its paragraphs twice.
+    sets = materialize(word_sets(bodies, width, lower).dropDuplicates(["id"]), "passage-sets")
+    common = F.size(F.array_intersect("x", "y"))
+    links = (
+        ties.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
+        .filter(common * (100 + percent) >= (F.size("x") + F.size("y")) * percent)
+    )
+    found = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
     grouped = materialize(
         heads.drop("bands")
         .join(found, "id", "left")
-        .filter("several or component is not null")
+        .filter("held > 1 or component is not null")
         .withColumn("component", F.coalesce("component", "id")),
         "passage-components",
     )
-    firsts = materialize(grouped.groupBy("component").agg(F.min(place).alias("head")), "first-passages")
-    repeated = grouped.select(*alike, "component").join(firsts, "component")
-    rows = places.join(materialize(repeated.select(*alike, "head"), "repeated-passages"), alike).distinct()
-    rows = rows.select("doc_id", "first", "stop", F.col("head.doc_id").alias("component_id"), (place == F.col("head")).alias("kept"))
-    own = Window.partitionBy("doc_id", "kept").orderBy("first", "stop")
-    reach = F.max("stop").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    runs = rows.withColumn("new", F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(own))
+    discard(heads, ties, sets)
+    firsts = materialize(grouped.groupBy("component").agg(F.min("head").alias("head")), "first-passages")
+    repeated = materialize(grouped.select(*alike, "component").join(firsts, "component"), "repeated-passages")
+    # Paragraphs that overlap the first one are parts of the same passage, not copies of it.
+    here = (F.col("doc_id") == F.col("head.doc_id")) & (F.col("first") < F.col("head.stop"))
+    rows = materialize(places.join(repeated, alike).distinct().withColumn("kept", here), "passage-rows")
+    several = materialize(rows.filter("not kept").select("component").distinct(), "passage-copies")
+    rows = rows.join(several, "component").select("doc_id", "at", "first", "stop", F.col("head.doc_id").alias("component_id"), "kept")
+    own = Window.partitionBy("doc_id", "kept").orderBy("at")
+    runs = rows.withColumn("run", F.col("at") - F.row_number().over(own))
     return runs.groupBy("doc_id", "kept", "run").agg(
         F.min("first").alias("first"), F.max("stop").alias("stop"), F.min("component_id").alias("component_id")
     ).select(F.col("doc_id").alias(id_col), "first", "stop", "component_id", "kept")

@@ -53,6 +53,6 @@ def test_copies_near_copies_and_odd_rows(spark, documents):
     near = text + " one more word"
     rows = [(5, text), (7, near), (7, near), (None, text), (8, None), (9, ""), (10, "too few words"), (11, "é " * 400), (12, "é " * 400)]
     left = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(rows)).collect() if r["doc_id"] is not None}
-    assert left[5] == text and len(left[7].split()) < 40
+    assert left[5] == text and len(left[7].split()) < 70
     assert (left[8], left[9], left[10]) == ("", "", "too few words")
     assert repeated_passages(documents([])).collect() == []
