@@ -6,9 +6,9 @@ the text itself says: among the words that could start one, in every window of
 share a passage of ``WORDS + WINDOW - 1`` words, 51, also share a whole
 paragraph of it, however their lines break.
 
-Equal paragraphs are one class. Classes are signed with MinHash, and each class
-of a band is compared with one other of it, another one in every band, on their
-full sets of word runs. With 4 bands of 2 values a pair at a similarity of 0.8
+Equal paragraphs are one class, known by a 64-bit sum of its word runs. Classes
+are signed with MinHash, and each class of a band is compared with the first one
+of it on their full sets of word runs. With 4 bands of 2 values a pair at a similarity of 0.8
 meets with a chance of 0.98, and a long passage has several paragraphs. The
 first paragraph of each component stays, and the others are joined to the
 passages that are removed.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm.components import connected_components
-from chainloom.llm.families import band_ties
+from chainloom.llm.families import sorted_ties
 from chainloom.llm.substrings import without_spans
 from chainloom.llm.words import chunks, flat_texts, mix, shingles, span_hashes, word_spans
 from chainloom.session import discard, materialize
@@ -60,9 +60,9 @@ def paragraph_starts(values: np.ndarray, first: np.ndarray, counts: np.ndarray)
 
 
 def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
-    """``doc_id, at, first, stop, s1, s2, bands`` for the paragraphs of ``texts`` (``doc_id, text``).
+    """``doc_id, at, first, stop, id, bands`` for the paragraphs of ``texts`` (``doc_id, text``).
 
-    ``at`` numbers a text's paragraphs, ``first`` and ``stop`` are bytes of it. ``s1`` and ``s2`` are equal for
+    ``at`` numbers a text's paragraphs, ``first`` and ``stop`` are bytes of it. ``id`` is the same for
     equal sets of runs of ``width`` words.
     """
 
@@ -88,14 +88,14 @@ def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
                     turned = sets * factor
                     bands[:, k // ROWS] = mix(bands[:, k // ROWS] + (turned ^ (turned >> np.uint64(32))).min(axis=1))
                 places = [(opens[word] - bounds[text]).astype(np.int32), (closes[word + WORDS - 1] - bounds[text]).astype(np.int32)]
-                sums = [np.where(new, x, np.uint64(0)).sum(axis=1, dtype=np.uint64).view(np.int64) for x in (sets, mix(sets ^ np.uint64(1)))]
+                ids = mix(np.where(new, mix(sets), np.uint64(0)).sum(axis=1, dtype=np.uint64)).view(np.int64)
                 lists = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * BANDS, bands.view(np.int64).reshape(-1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(low + text)), *map(pa.array, [number.astype(np.int32), *places, *sums]), lists],
-                    ["doc_id", "at", "first", "stop", "s1", "s2", "bands"],
+                    [batch.column(0).take(pa.array(low + text)), *map(pa.array, [number.astype(np.int32), *places, ids]), lists],
+                    ["doc_id", "at", "first", "stop", "id", "bands"],
                 )
 
-    return texts.mapInArrow(sign, "doc_id bigint, at int, first int, stop int, s1 bigint, s2 bigint, bands array<bigint>")
+    return texts.mapInArrow(sign, "doc_id bigint, at int, first int, stop int, id bigint, bands array<bigint>")
 
 
 def word_sets(paragraphs: DataFrame, width: int, lower: bool) -> DataFrame:
@@ -133,17 +133,14 @@ def repeated_passages(
         "doc_id is not null and text is not null"
     )
     signed = materialize(sign_passages(texts, width, lower), "passages")
-    alike = ["s1", "s2"]
     place = F.struct("doc_id", "first", "stop")
-    heads = materialize(
-        signed.groupBy(*alike)
-        .agg(F.min(place).alias("head"), F.count(F.lit(1)).alias("held"), F.first("bands").alias("bands"))
-        .select(F.monotonically_increasing_id().alias("id"), *alike, "head", "held", "bands"),
-        "passage-classes",
+    keys = signed.select("id", F.posexplode("bands").alias("band", "value"))
+    ties = materialize(
+        sorted_ties(keys.select("id", F.col("value").bitwiseXOR(F.xxhash64("band")).alias("key"))).distinct(), "passage-ties"
     )
     places = materialize(signed.drop("bands"), "passage-places")
     discard(signed)
-    ties = materialize(band_ties(heads.select("id", F.posexplode("bands").alias("band", "value"))), "passage-ties")
+    heads = materialize(places.groupBy("id").agg(F.min(place).alias("head"), F.count(F.lit(1)).alias("held")), "passage-classes")
     tied = ties.select(F.col("a").alias("id")).unionAll(ties.select(F.col("b").alias("id"))).distinct()
     picks = heads.select("id", "head.*").join(tied, "id").groupBy("doc_id").agg(F.collect_list(F.struct("id", "first", "stop")).alias("picks"))
     cut = F.expr("inline(transform(picks, p -> struct(p.id as id, cast(substring(body, p.first + 1, p.stop - p.first) as string) as text)))")
@@ -158,18 +155,17 @@ def repeated_passages(
     )
     found = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
     grouped = materialize(
-        heads.drop("bands")
-        .join(found, "id", "left")
+        heads.join(found, "id", "left")
         .filter("held > 1 or component is not null")
         .withColumn("component", F.coalesce("component", "id")),
         "passage-components",
     )
     discard(heads, ties, sets)
     firsts = materialize(grouped.groupBy("component").agg(F.min("head").alias("head")), "first-passages")
-    repeated = materialize(grouped.select(*alike, "component").join(firsts, "component"), "repeated-passages")
+    repeated = materialize(grouped.select("id", "component").join(firsts, "component"), "repeated-passages")
     # Paragraphs that overlap the first one are parts of the same passage, not copies of it.
     here = (F.col("doc_id") == F.col("head.doc_id")) & (F.col("first") < F.col("head.stop"))
-    rows = materialize(places.join(repeated, alike).distinct().withColumn("kept", here), "passage-rows")
+    rows = materialize(places.join(repeated, "id").distinct().withColumn("kept", here), "passage-rows")
     several = materialize(rows.filter("not kept").select("component").distinct(), "passage-copies")
     rows = rows.join(several, "component").select("doc_id", "at", "first", "stop", F.col("head.doc_id").alias("component_id"), "kept")
     own = Window.partitionBy("doc_id", "kept").orderBy("at")
