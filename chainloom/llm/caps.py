@@ -105,8 +105,11 @@ def near_vectors(
         "id is not null and label is not null and size(vector) > 0"
         " and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(vector, x -> x != 0)"
     )
+    # Divided by a power of two, which changes no cosine, so that no product overflows or vanishes.
+    most = "array_max(transform(vector, x -> abs(x)))"
+    scaled = F.expr(f"transform(array({most}), m -> transform(vector, x -> x / power(2D, floor(log2(m)))))[0]")
     # Equal vectors are one class: the filters see it once.
-    named = materialize(rows.filter(sound).withColumn("hash", F.xxhash64("label", "vector")), "vectors")
+    named = materialize(rows.filter(sound).withColumn("vector", scaled).withColumn("hash", F.xxhash64("label", "vector")), "vectors")
     classes = materialize(
         named.groupBy("label", "hash", "vector").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("held")), "classes"
     )
