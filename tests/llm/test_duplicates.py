@@ -223,7 +223,7 @@ def test_near_vectors_equal_all_pairs(spark):
 def test_cosines_of_very_large_and_very_small_vectors(spark, size):
     # The first two are at a cosine of 0.953, the last two at 0.995.
     vectors = [[1.0, 0.0, 0.0], [1.0, 0.3178, 0.0], [0.0, 0.0, 1.0], [0.0, 0.1, 1.0]]
-    rows = [(i, [x * size for x in v], "a") for i, v in enumerate(vectors)]
+    rows = [(i, [x * size for x in v + [0.0] * 29], "a") for i, v in enumerate(vectors)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in caps.near_vectors(table).collect()}
     assert found == {0: (0, 0), 1: (0, 1), 2: (1, 2), 3: (1, 2)}
