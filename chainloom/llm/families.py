@@ -42,6 +42,10 @@ def band_ties(keys: DataFrame) -> DataFrame:
 def sorted_ties(keys: DataFrame) -> DataFrame:
     """``a, b``: links that join all rows of ``keys`` (``id, key``, longs) with an equal key, maybe repeated.
 
+    So every id that shares a key with another row is in a link, if only with
+    itself where that row has the same id. Of the other ids, only those at the
+    edges of a task are, with themselves.
+
     One shuffle by range puts equal keys side by side and spreads a very
     common key over several tasks. Each task ties the rows of a key to the
     first one; the keys at its edges, which may go on in the next task, are
@@ -59,11 +63,14 @@ def sorted_ties(keys: DataFrame) -> DataFrame:
             key, own = batch.column("key").to_numpy(), batch.column("id").to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
             heads = own[starts]
+            tied = np.ones(len(key), bool)
+            tied[starts] = False
             if last and last[0] == key[0]:
-                heads[0] = last[1]
+                heads[0], tied[0] = last[1], True
             first, last = first or (key[0], heads[0]), (key[-1], heads[-1])
             head = np.repeat(heads, np.diff(np.append(starts, len(key))))
-            tied = head != own
+            # Of the rows that repeat an id, one is enough.
+            tied[1:] &= ~(tied[:-1] & (own[1:] == own[:-1]) & (key[1:] == key[:-1]))
             yield rows(head[tied], own[tied], [None] * int(tied.sum()))
         if first:
             edges = [first, last]
@@ -72,7 +79,7 @@ def sorted_ties(keys: DataFrame) -> DataFrame:
     placed = keys.select("id", "key").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
     ties = materialize(placed.mapInArrow(tie, "a bigint, b bigint, edge bigint"), "ties")
     across = ties.filter("edge is not null").withColumn("a", F.min("a").over(Window.partitionBy("edge")))
-    return ties.filter("edge is null").unionByName(across).select("a", "b").filter("a != b")
+    return ties.filter("edge is null").unionByName(across).select("a", "b")
 
 
 def in_blocks(members: DataFrame) -> DataFrame:

@@ -138,18 +138,23 @@ def repeated_passages(
     ties = materialize(
         sorted_ties(keys.select("id", F.col("value").bitwiseXOR(F.xxhash64("band")).alias("key"))).distinct(), "passage-ties"
     )
-    places = materialize(signed.drop("bands"), "passage-places")
+
+    def ends(links: DataFrame) -> DataFrame:
+        return links.select(F.col("a").alias("id")).unionAll(links.select(F.col("b").alias("id"))).distinct()
+
+    # Most paragraphs are like no other one; they go no further than this.
+    places = materialize(signed.drop("bands").join(ends(ties), "id", "left_semi"), "passage-places")
     discard(signed)
+    pairs = ties.filter("a != b")
     heads = materialize(places.groupBy("id").agg(F.min(place).alias("head"), F.count(F.lit(1)).alias("held")), "passage-classes")
-    tied = ties.select(F.col("a").alias("id")).unionAll(ties.select(F.col("b").alias("id"))).distinct()
-    picks = heads.select("id", "head.*").join(tied, "id").groupBy("doc_id").agg(F.collect_list(F.struct("id", "first", "stop")).alias("picks"))
+    picks = heads.select("id", "head.*").join(ends(pairs), "id").groupBy("doc_id").agg(F.collect_list(F.struct("id", "first", "stop")).alias("picks"))
     cut = F.expr("inline(transform(picks, p -> struct(p.id as id, cast(substring(body, p.first + 1, p.stop - p.first) as string) as text)))")
     bodies = texts.select("doc_id", F.col("text").cast("binary").alias("body")).join(picks, "doc_id").select(cut)
     # A repeated row gives its paragraphs twice.
     sets = materialize(word_sets(bodies, width, lower).dropDuplicates(["id"]), "passage-sets")
     common = F.size(F.array_intersect("x", "y"))
     links = (
-        ties.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("y")), "b")
         .filter(common * (100 + percent) >= (F.size("x") + F.size("y")) * percent)
     )

@@ -108,6 +108,19 @@ def test_ties_join_a_key_that_fills_several_tasks(spark):
     assert found == {i: min(g) for g in groups.values() if len(g) > 1 for i in g}
 
 
+def test_ties_hold_every_id_that_shares_a_key(spark):
+    # Ids 0 to 99 are alone, 100 to 199 are held twice, and each of 400 to 499 shares a key with its neighbour.
+    keys = [(i, i) for i in range(100)] + [(i, i) for i in range(100, 200) for _ in range(2)] + [(i, 1000 + i // 2) for i in range(400, 500)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        ties = sorted_ties(spark.createDataFrame(keys, "id long, key long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    held = {x for r in ties for x in (r["a"], r["b"])}
+    assert held >= set(range(100, 200)) | set(range(400, 500))
+    assert all(r["a"] == r["b"] for r in ties if r["a"] < 100 or r["b"] < 100)
+
+
 def test_repeated_paragraphs_equal_all_pairs(documents):
     rng = random.Random(9)
     passage = [f"p{i}" for i in range(60)]
