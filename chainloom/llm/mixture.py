@@ -6,7 +6,7 @@ the target is drawn: every document gets a random number, the ranking variable
 is the odds of that number over the odds of the wanted inclusion chance, and
 the documents with the least values are taken until the target is reached.
 This gives a sample of fixed size with the wanted chances, without replacement.
-All documents of a source have the same chance, so their order is a random one.
+Longer documents of a source have the higher chances (see :func:`inclusion_chance`).
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Most copies of one document in the mix.
 MOST_COPIES = 2
 KEY_BITS = 60
+#: The number of words at which a document's length counts half.
+HALF_WORDS = 100
 
 
 def word_count(text: Column) -> Column:
@@ -28,6 +30,21 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def length_score(size: Column) -> Column:
+    """0 to 999, rising with the number of words; a whole number, so that sums do not depend on their order."""
+    return F.floor(size * 1000 / (size + HALF_WORDS)).cast("long")
+
+
+def inclusion_chance(share: Column, size: Column, mean_score: Column) -> Column:
+    """A document's chance to be drawn when ``share`` of its source's words is wanted.
+
+    It is ``share``, more for long documents and less for short ones, always
+    between 0 and 1. With the source's mean score by word, the expected number
+    of drawn words is exactly the wanted one.
+    """
+    return share + F.least(share, 1 - share) * (length_score(size) - mean_score) / 1000
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], percent: int) -> DataFrame:
     """``source, source_size, target`` from ``source, source_size``.
 
@@ -88,25 +105,34 @@ def mix_sources(
         ),
         "sizes",
     )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = materialize(
+        rows.groupBy("source").agg(
+            F.sum("size").alias("source_size"), F.sum(F.col("size") * length_score(F.col("size"))).alias("score")
+        ),
+        "source-sizes",
+    )
+    scores = sizes.select(F.col("source").alias("_of"), F.coalesce(F.col("score") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias("mean_score"))
+    targets = source_targets(sizes.drop("score"), weights, percent)
     plan = materialize(
-        source_targets(sizes, weights, percent)
+        targets.join(scores, F.col("source").eqNullSafe(F.col("_of")))
+        .drop("_of")
         .withColumn("whole", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-        .withColumn("chance", F.coalesce(F.col("rest") / F.nullif("source_size", F.lit(0)), F.lit(0.0))),
+        .withColumn("share", F.coalesce(F.col("rest") / F.nullif("source_size", F.lit(0)), F.lit(0.0))),
         "targets",
     )
     # The odds over the wanted odds, pressed into whole numbers that keep their order.
     draw = (F.shiftright(F.xxhash64("id", F.lit(seed)), 11).bitwiseAND((1 << 53) - 1) + 0.5) / float(1 << 53)
-    odds = draw / (1 - draw) * (1 - F.col("chance")) / F.col("chance")
+    chance = inclusion_chance(F.col("share"), F.col("size"), F.col("mean_score"))
+    odds = draw / (1 - draw) * (1 - chance) / chance
     key = F.least(F.floor(odds / (1 + odds) * float(1 << KEY_BITS)).cast("long"), F.lit((1 << KEY_BITS) - 1))
     ranked = materialize(
         rows.join(plan.hint("shuffle_hash"), rows["source"].eqNullSafe(plan["source"]))
-        .select("id", rows["source"], "size", "source_size", "target", "whole", F.when(F.col("chance") > 0, key).alias("key")),
+        .select("id", rows["source"], "size", "source_size", "target", "whole", F.when(F.col("share") > 0, key).alias("key")),
         "ranked",
     )
     drawn = ranked.filter("key is not null and size > 0").select(F.col("source").alias("grp"), "key", F.col("size").alias("weight"))
-    wanted = plan.filter("chance > 0").select(F.col("source").alias("grp"), F.lit(0).alias("cut"), F.col("rest").alias("target"))
+    wanted = plan.filter("share > 0").select(F.col("source").alias("grp"), F.lit(0).alias("cut"), F.col("rest").alias("target"))
     cuts = find_cuts(drawn, wanted, KEY_BITS).select(
         F.col("grp"), F.col("key").alias("last"), (F.col("target") - F.col("before")).alias("gap")
     )
