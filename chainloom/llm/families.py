@@ -76,7 +76,9 @@ def sorted_ties(keys: DataFrame) -> DataFrame:
             edges = [first, last]
             yield rows([h for _, h in edges], [h for _, h in edges], [k for k, _ in edges])
 
-    placed = keys.select("id", "key").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    # The task that a row comes from lets rows with equal keys and ids go to several tasks.
+    salted = keys.select("id", "key", F.spark_partition_id().alias("salt"))
+    placed = salted.repartitionByRange("key", "id", "salt").select("id", "key").sortWithinPartitions("key", "id")
     ties = materialize(placed.mapInArrow(tie, "a bigint, b bigint, edge bigint"), "ties")
     across = ties.filter("edge is not null").withColumn("a", F.min("a").over(Window.partitionBy("edge")))
     return ties.filter("edge is null").unionByName(across).select("a", "b")
