@@ -138,6 +138,12 @@ def test_stationary_distribution_is_a_fixed_point(spark, small):
     assert sum(abs(out[t] - pi[t]) for t in pi) < 1e-6
 
 
+def test_a_chain_that_runs_in_a_circle_settles(spark):
+    circle = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "d"), ("d", "c")]
+    pi = {r["ttext"]: r["prob"] for r in CH.stationary_distribution(grams_frame(spark, dict.fromkeys(circle, 1)), tol=1e-4).collect()}
+    assert pi == pytest.approx({"a": 1 / 3, "b": 1 / 6, "c": 1 / 3, "d": 1 / 6}, abs=1e-3)
+
+
 def test_generated_samples_follow_the_chain(spark, small):
     grams = stored.grams(spark, small).filter(F.col("dir") == 1)
     counts = {tuple(r["gram"]): r["myval"] for r in grams.collect()}
