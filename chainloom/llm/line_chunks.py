@@ -1,127 +1,211 @@
 """Removal of passages of several lines that repeat across a corpus.
 
-Every two neighbouring lines of a text are a chunk, known by a 128-bit digest
-of their bytes. A passage of two lines or more repeats where all its chunks do,
-so no passage is missed, whatever stands before or after it. Neighbouring
-chunks that occur before are joined to passages, and these are removed.
+Texts are cut into chunks of a few lines where a rolling hash over the last
+lines' hashes says so, so that what stands before a passage does not move the
+cuts inside it. A chunk reaches to the first line of the next one. Chunks with equal bytes
+are one, so copies are compared once, whatever their number.
+
+A passage can be shorter than a chunk or end inside one. So the lines of the
+chunks that are left are matched two by two, and matches that go on in the same
+document are joined, line by line, to the passages that it holds whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.llm.lines import remove_lines
-from chainloom.llm.words import chunks, flat_texts
+from chainloom.llm.words import chunks, flat_texts, mix
 from chainloom.session import materialize
 
+#: Lines that the rolling hash covers, and lines of a chunk on average.
+WINDOW, MEAN_LINES = 3, 4
 
-def pair_lines(docs: DataFrame) -> DataFrame:
-    """``id, line, pair, worded`` for each line that another one follows.
+_FACTORS = mix(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
 
-    ``line`` counts from 0, ``pair`` is the digest of the line and the next
-    one, and ``worded`` says whether they hold a word. ``docs`` has ``id`` and
-    ``text``.
+
+def chunk_starts(lines: list[bytes]) -> list[int]:
+    """The lines at which chunks start: 0, and each one after ``WINDOW`` lines whose rolling hash asks for a cut."""
+    hashes = np.array([crc32(line) for line in lines], np.uint64)
+    inner = len(lines) - WINDOW
+    if inner <= 0:
+        return [0]
+    rolling = sum(hashes[k : k + inner] * factor for k, factor in enumerate(_FACTORS))
+    return [0, *(np.flatnonzero(mix(rolling) % np.uint64(MEAN_LINES) == 0) + WINDOW).tolist()]
+
+
+def cut_chunks(texts: DataFrame, with_body: bool) -> DataFrame:
+    """``id, line, n_lines, chunk`` and maybe ``body`` for each chunk of ``texts`` (``id, text``) that holds a word.
+
+    ``line`` counts from 0, and ``chunk`` is a 128-bit digest of the bytes in ``body``.
     """
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_texts(batch.column(1))
             for low, high in chunks(offsets):
-                texts, places, pairs, worded = [], [], [], []
-                for text in range(low, high):
-                    lines = data[offsets[text] : offsets[text + 1]].tobytes().split(b"\n")
+                rows, places, sizes, digests, bodies = [], [], [], [], []
+                for row in range(low, high):
+                    lines = data[offsets[row] : offsets[row + 1]].tobytes().split(b"\n")
                     # The last line of a text may lack the line feed, which must not tell it from its copies.
                     if not lines[-1]:
                         lines.pop()
-                    for i in range(len(lines) - 1):
-                        both = lines[i] + b"\n" + lines[i + 1]
-                        texts.append(text)
-                        places.append(i)
-                        pairs.append(blake2b(both, digest_size=16).digest())
-                        worded.append(bool(both.strip()))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(texts, pa.int64())),
-                        pa.array(places, pa.int32()),
-                        pa.array(pairs, pa.binary()),
-                        pa.array(worded, pa.bool_()),
-                    ],
-                    ["id", "line", "pair", "worded"],
-                )
-
-    return docs.mapInArrow(pair, "id bigint, line int, pair binary, worded boolean")
-
-
-def repeated_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, line, worded, first_id, kept`` for each place of a pair of lines that occurs more than once."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter(
-        "id is not null and text is not null"
-    )
-    found = materialize(pair_lines(texts), "line-pairs")
+                    starts = chunk_starts(lines)
+                    for start, stop in zip(starts, [*starts[1:], len(lines)]):
+                        held = lines[start : stop + 1]
+                        body = b"\n".join(held)
+                        if len(held) > 1 and body.strip():
+                            rows.append(row)
+                            places.append(start)
+                            sizes.append(len(held))
+                            digests.append(blake2b(body, digest_size=16).digest())
+                            if with_body:
+                                bodies.append(body)
+                columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(sizes, pa.int32())]
+                columns.append(pa.array(digests, pa.binary()))
+                if with_body:
+                    columns.append(pa.array(bodies, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "line", "n_lines", "chunk", "body"][: len(columns)])
+
+    return texts.mapInArrow(cut, "id bigint, line int, n_lines int, chunk binary" + ", body binary" * with_body)
+
+
+def line_pairs(bodies: DataFrame) -> DataFrame:
+    """``chunk, at, pair`` for every two neighbouring lines with a word of ``bodies`` (``chunk, body``)."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, pairs = [], [], []
+            for row, body in enumerate(batch.column(1)):
+                lines = body.as_py().split(b"\n")
+                for at, both in enumerate(zip(lines, lines[1:])):
+                    if any(line.strip() for line in both):
+                        rows.append(row)
+                        places.append(at)
+                        pairs.append(blake2b(b"\n".join(both), digest_size=16).digest())
+            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(pairs, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "at", "pair"])
+
+    return bodies.mapInArrow(pair, "chunk binary, at int, pair binary")
+
+
+def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, text`` of the rows that have both."""
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
+
+
+def distinct_chunks(texts: DataFrame) -> DataFrame:
+    """``chunk, body, first, several``: each chunk once, its first place, and whether it has another one.
+
+    Bodies are compared byte by byte. Should two have one digest, both are left out.
+    """
     place = F.struct("id", "line")
-    # Of three equal lines, the last two are not another place of the first two.
-    firsts = (
-        found.groupBy("pair")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .filter("last.id > first.id or last.line > first.line + 1")
-        .select("pair", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
-    )
-    return (
-        found.join(materialize(firsts, "first-pairs"), "pair")
-        .filter("id != first_id or line != first_line + 1")
-        .select("id", "line", "worded", "first_id", F.expr("id = first_id and line = first_line").alias("kept"))
-    )
+    by_bytes = cut_chunks(texts, True).groupBy("chunk", "body").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return materialize(by_bytes.select("chunk", "body", "first", (F.col("last") > F.col("first")).alias("several")), "line-chunks")
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, line, n_lines, first_id, kept`` for each chunk, two neighbouring lines with a word, that occurs more than once.
+    """``id_col, line, n_lines, first_id, kept`` for each chunk that occurs more than once.
 
     ``first_id`` is the least id that holds the chunk, and ``kept`` marks its
-    first place there. Chunks of one text overlap; :func:`repeated_passages`
-    joins them. Texts that are null, empty or of one line, and rows without an
+    first place there. Neighbouring chunks share a line. Texts that are null, empty or of one line, and rows without an
     id, give no rows; repeated rows count as one document. Other columns are
     ignored.
     """
+    texts = numbered_texts(docs, id_col, text_col)
+    firsts = distinct_chunks(texts).filter("several").select("chunk", "first")
     return (
-        repeated_pairs(docs, id_col, text_col)
-        .filter("worded")
-        .select(F.col("id").alias(id_col), "line", F.lit(2).alias("n_lines"), "first_id", "kept")
+        cut_chunks(texts, False)
+        .join(materialize(firsts, "first-chunks"), "chunk")
+        .select(F.col("id").alias(id_col), "line", "n_lines", F.col("first.id").alias("first_id"), (F.struct("id", "line") == F.col("first")).alias("kept"))
         .distinct()
     )
 
 
+def joined_runs(runs: DataFrame, *keys: str) -> DataFrame:
+    """``keys, line, stop``: the ``runs`` of lines of equal ``keys``, joined where they touch or overlap."""
+    own = Window.partitionBy(*keys).orderBy("line", "stop")
+    reached = F.max("stop").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    opened = runs.withColumn("opens", F.coalesce(F.col("line") > reached, F.lit(True)).cast("int"))
+    return (
+        opened.withColumn("run", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "run")
+        .agg(F.min("line").alias("line"), F.max("stop").alias("stop"))
+        .drop("run")
+    )
+
+
+def fewest_runs(runs: list) -> list[tuple[int, int, int, int]]:
+    """``line, n_lines, first_id, first_line``: the fewest of ``runs`` that cover the same lines, cut where they overlap.
+
+    Each has ``line, stop, first_id, shift``. None is cut to less than two
+    lines: it takes a line from the one before, or shares it if that has only two.
+    """
+    runs, chosen, free, i = sorted(runs), [], 0, 0
+    while i < len(runs):
+        reach, best = max(free, runs[i][0]), runs[i]
+        while i < len(runs) and runs[i][0] <= reach:
+            best = max(best, runs[i], key=lambda run: run[1])
+            i += 1
+        line, stop, first_id, shift = best
+        if stop <= free:
+            continue
+        line = max(line, free)
+        if stop - line < 2:
+            line = stop - 2
+            if chosen[-1][1] > 2:
+                chosen[-1] = (chosen[-1][0], chosen[-1][1] - 1, *chosen[-1][2:])
+        chosen.append((line, stop - line, first_id, line - shift))
+        free = stop
+    return chosen
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, line, n_lines, first_id, kept`` for each passage of two lines or more that is made of repeated chunks.
-
-    A passage that is not ``kept`` is as long as its text has chunks in a row
-    that occur before, and ``first_id`` is the least id that holds its first
-    two lines. A ``kept`` one is made of first places in the same way; its
-    outer lines can belong to a neighbour that is not kept, too. Passages that
-    are not kept do not overlap. Odd rows are treated as in
-    :func:`repeated_chunks`.
+    """``id_col, line, n_lines, first_id, first_line, kept`` for each passage of two lines or more that occurs before.
+
+    Document ``first_id`` holds the whole passage from ``first_line`` on; that
+    place is listed too, as ``kept``. Passages that are not kept cover every
+    two neighbouring lines that occur before, with as few passages as
+    possible. They overlap, by one line, only where a text joins the ends of two
+    passages of two lines. Odd rows are treated as in :func:`repeated_chunks`.
     """
-    # Lines in a row less their ranks give one number, also where a row is repeated.
-    rank = F.dense_rank().over(Window.partitionBy("id", "kept").orderBy("line"))
-    return (
-        repeated_pairs(docs, id_col, text_col)
-        .withColumn("run", F.col("line") - rank)
-        .groupBy("id", "kept", "run")
-        .agg(
-            F.min("line").alias("line"),
-            (F.max("line") - F.min("line") + 2).alias("n_lines"),
-            F.min_by("first_id", "line").alias("first_id"),
-            F.max("worded").alias("worded"),
-        )
-        .filter("worded")
-        .select(F.col("id").alias(id_col), "line", "n_lines", "first_id", "kept")
+    texts = numbered_texts(docs, id_col, text_col)
+    distinct = distinct_chunks(texts)
+    several = distinct.select("chunk", "first", "several")
+    pairs = materialize(line_pairs(distinct.select("chunk", "body")).join(several, "chunk"), "line-pairs")
+    place = F.struct(F.col("first.id").alias("id"), (F.col("first.line") + F.col("at")).alias("line"))
+    firsts = (
+        pairs.groupBy("pair")
+        .agg(F.min(place).alias("origin"), F.max(place).alias("last"), F.bool_or("several").alias("several"))
+        .filter("several or last > origin")
+        .select("pair", "origin")
+    )
+    known = materialize(pairs.select("chunk", "at", "pair").join(materialize(firsts, "first-pairs"), "pair").drop("pair"), "repeated-pairs")
+    found = (
+        cut_chunks(texts, False)
+        .join(known, "chunk")
+        .select("id", (F.col("line") + F.col("at")).alias("line"), F.col("origin.id").alias("first_id"), F.col("origin.line").alias("first_line"))
+        # Of three equal lines, the last two are not another place of the first two.
+        .filter("id != first_id or line not in (first_line, first_line + 1)")
+        .select("id", "line", (F.col("line") + 2).alias("stop"), "first_id", (F.col("line") - F.col("first_line")).alias("shift"))
     )
+    whole = joined_runs(found, "id", "first_id", "shift").groupBy("id").agg(F.collect_list(F.struct("line", "stop", "first_id", "shift")).alias("runs"))
+    fewest = F.udf(fewest_runs, "array<struct<line:int,n_lines:int,first_id:bigint,first_line:int>>", useArrow=False)
+    copies = materialize(whole.select("id", F.inline(fewest("runs"))), "line-passages")
+    origins = copies.select(F.col("first_id").alias("id"), F.col("first_line").alias("line"), "n_lines", "first_id", "first_line").distinct()
+    rows = copies.withColumn("kept", F.lit(False)).unionByName(origins.withColumn("kept", F.lit(True)))
+    return rows.select(F.col("id").alias(id_col), "line", "n_lines", "first_id", "first_line", "kept")
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines of repeated passages, but for the first place of each."""
-    return remove_lines(docs, repeated_passages(docs, id_col, text_col).filter("not kept"), id_col, text_col)
+    copies = repeated_passages(docs, id_col, text_col).filter("not kept")
+    gone = joined_runs(copies.select(id_col, "line", (F.col("line") + F.col("n_lines")).alias("stop")), id_col)
+    return remove_lines(docs, gone.select(id_col, "line", (F.col("stop") - F.col("line")).alias("n_lines")), id_col, text_col)

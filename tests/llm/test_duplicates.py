@@ -240,3 +240,36 @@ def test_cosines_of_very_large_and_very_small_vectors(spark, size):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in caps.near_vectors(table).collect()}
     assert found == {0: (0, 0), 1: (0, 1), 2: (1, 2), 3: (1, 2)}
+
+
+def test_a_repeated_passage_is_held_whole_by_its_first_document(documents):
+    rng = random.Random(8)
+    # Few different lines, so that passages meet, overlap and go on elsewhere in many ways.
+    texts = ["a\nb\nx", "b\nc\ny", "a\nb\nc", "a\nb\na\nb\na", "z\nz\nz\nz"]
+    texts += ["\n".join(rng.choice("defghijk") for _ in range(rng.randrange(1, 30))) for _ in range(30)]
+    lines = [text.split("\n") for text in texts]
+    seen, expected = {}, set()
+    for i, own in enumerate(lines):
+        for j, pair in enumerate(zip(own, own[1:])):
+            first = seen.setdefault(pair, (i, j))
+            if first not in ((i, j), (i, j - 1)):
+                expected |= {(i, j), (i, j + 1)}
+    rows = line_chunks.repeated_passages(documents(texts)).collect()
+    copies = [r for r in rows if not r["kept"]]
+    for r in copies:
+        place, first = (r["doc_id"], r["line"]), (r["first_id"], r["first_line"])
+        assert first < place and r["n_lines"] > 1
+        assert lines[place[0]][place[1] :][: r["n_lines"]] == lines[first[0]][first[1] :][: r["n_lines"]]
+    assert {(r["doc_id"], r["line"] + k) for r in copies for k in range(r["n_lines"])} == expected
+    assert sorted((r["line"], r["n_lines"], r["first_id"]) for r in copies if r["doc_id"] == 2) == [(0, 2, 0), (1, 2, 1)]
+    left = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(documents(texts)).collect()}
+    assert left == {i: "\n".join(x for j, x in enumerate(own) if (i, j) not in expected) for i, own in enumerate(lines)}
+
+
+def test_chunks_of_a_passage_do_not_depend_on_what_stands_before():
+    passage = [b"line %d" % i for i in range(200)]
+    for before in (1, 2, 7):
+        starts = line_chunks.chunk_starts([b"other %d" % i for i in range(before)] + passage)
+        inside = {s - before for s in starts if s >= before + line_chunks.WINDOW}
+        assert inside == {s for s in line_chunks.chunk_starts(passage) if s >= line_chunks.WINDOW}
+        assert 25 < len(inside) < 100
