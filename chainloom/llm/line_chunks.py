@@ -2,8 +2,9 @@
 
 Texts are cut into chunks of a few lines where a rolling hash over the last
 lines' hashes says so, so that what stands before a passage does not move the
-cuts inside it. A chunk reaches to the first line of the next one. Chunks with equal bytes
-are one, so copies are compared once, whatever their number.
+cuts inside it. A chunk reaches to the first line of the next one. Chunks are known by
+128-bit digests, and the bytes of those that repeat are compared. Equal chunks are
+one, so copies are looked at once, whatever their number.
 
 A passage can be shorter than a chunk or end inside one. So the lines of the
 chunks that are left are matched two by two, and matches that go on in the same
@@ -27,6 +28,8 @@ from chainloom.session import materialize
 
 #: Lines that the rolling hash covers, and lines of a chunk on average.
 WINDOW, MEAN_LINES = 3, 4
+#: Size of the filter for chunks that may repeat (4 MB), and of the blocks it is made of, which Spark's bitmaps fix.
+FILTER_BITS, BLOCK_BITS = 2**25, 2**15
 
 _FACTORS = mix(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -41,59 +44,80 @@ def chunk_starts(lines: list[bytes]) -> list[int]:
     return [0, *(np.flatnonzero(mix(rolling) % np.uint64(MEAN_LINES) == 0) + WINDOW).tolist()]
 
 
-def cut_chunks(texts: DataFrame, with_body: bool) -> DataFrame:
-    """``id, line, n_lines, chunk`` and maybe ``body`` for each chunk of ``texts`` (``id, text``) that holds a word.
+def text_chunks(text: bytes) -> Iterator[tuple[int, list[bytes], bytes]]:
+    """The first line, the lines and the bytes of each chunk of two lines or more that holds a word."""
+    lines = text.split(b"\n")
+    # The last line of a text may lack the line feed, which must not tell it from its copies.
+    if not lines[-1]:
+        lines.pop()
+    starts = chunk_starts(lines)
+    for start, stop in zip(starts, [*starts[1:], len(lines)]):
+        held = lines[start : stop + 1]
+        body = b"\n".join(held)
+        if len(held) > 1 and body.strip():
+            yield start, held, body
 
-    ``line`` counts from 0, and ``chunk`` is a 128-bit digest of the bytes in ``body``.
+
+def digest(data: bytes) -> bytes:
+    return blake2b(data, digest_size=16).digest()
+
+
+def cut_chunks(texts: DataFrame) -> DataFrame:
+    """``id, line, n_lines, chunk, pairs`` for each chunk of ``texts`` (``id, text``).
+
+    ``line`` counts from 0, ``chunk`` is a digest of the chunk, and ``pairs``
+    has one of every two neighbouring lines, null where they hold no word.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_texts(batch.column(1))
             for low, high in chunks(offsets):
-                rows, places, sizes, digests, bodies = [], [], [], [], []
+                rows, places, sizes, digests, pairs = [], [], [], [], []
                 for row in range(low, high):
-                    lines = data[offsets[row] : offsets[row + 1]].tobytes().split(b"\n")
-                    # The last line of a text may lack the line feed, which must not tell it from its copies.
-                    if not lines[-1]:
-                        lines.pop()
-                    starts = chunk_starts(lines)
-                    for start, stop in zip(starts, [*starts[1:], len(lines)]):
-                        held = lines[start : stop + 1]
-                        body = b"\n".join(held)
-                        if len(held) > 1 and body.strip():
-                            rows.append(row)
-                            places.append(start)
-                            sizes.append(len(held))
-                            digests.append(blake2b(body, digest_size=16).digest())
-                            if with_body:
-                                bodies.append(body)
-                columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(sizes, pa.int32())]
-                columns.append(pa.array(digests, pa.binary()))
-                if with_body:
-                    columns.append(pa.array(bodies, pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["id", "line", "n_lines", "chunk", "body"][: len(columns)])
-
-    return texts.mapInArrow(cut, "id bigint, line int, n_lines int, chunk binary" + ", body binary" * with_body)
-
-
-def line_pairs(bodies: DataFrame) -> DataFrame:
-    """``chunk, at, pair`` for every two neighbouring lines with a word of ``bodies`` (``chunk, body``)."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, places, pairs = [], [], []
-            for row, body in enumerate(batch.column(1)):
-                lines = body.as_py().split(b"\n")
-                for at, both in enumerate(zip(lines, lines[1:])):
-                    if any(line.strip() for line in both):
+                    for start, held, body in text_chunks(data[offsets[row] : offsets[row + 1]].tobytes()):
                         rows.append(row)
-                        places.append(at)
-                        pairs.append(blake2b(b"\n".join(both), digest_size=16).digest())
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(pairs, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["chunk", "at", "pair"])
+                        places.append(start)
+                        sizes.append(len(held))
+                        digests.append(digest(body))
+                        both = map(b"\n".join, zip(held, held[1:]))
+                        pairs.append([digest(x) if x.strip() else None for x in both])
+                columns = [pa.array(places, pa.int32()), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(pairs, pa.list_(pa.binary()))]
+                ids = batch.column(0).take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "line", "n_lines", "chunk", "pairs"])
+
+    return texts.mapInArrow(cut, "id bigint, line int, n_lines int, chunk binary, pairs array<binary>")
+
+
+def unequal_chunks(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``chunk``: those of the ``repeated`` digests that chunks of different bytes have.
+
+    Only bytes of chunks that may repeat are moved. They are picked by a filter of
+    ``FILTER_BITS`` bits, whatever the number of digests; as it fills, more chunks are compared than need be.
+    """
+    slot = F.conv(F.hex(F.substring("chunk", 1, 4)), 16, 10).cast("long") % FILTER_BITS
+    blocks = repeated.select(slot.alias("slot")).groupBy(F.expr(f"slot div {BLOCK_BITS}").alias("block"))
+    marked = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for block, bits in blocks.agg(F.bitmap_construct_agg(F.col("slot") % BLOCK_BITS)).collect():
+        marked[block] = np.frombuffer(bits, np.uint8)
+    marked = marked.reshape(-1)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_texts(batch.column(0))
+            for low, high in chunks(offsets):
+                digests, bodies = [], []
+                for row in range(low, high):
+                    for _, _, body in text_chunks(data[offsets[row] : offsets[row + 1]].tobytes()):
+                        name = digest(body)
+                        at = int.from_bytes(name[:4]) % FILTER_BITS
+                        if marked[at >> 3] >> (at & 7) & 1:
+                            digests.append(name)
+                            bodies.append(body)
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(bodies, pa.binary())], ["chunk", "body"])
 
-    return bodies.mapInArrow(pair, "chunk binary, at int, pair binary")
+    bodies = texts.select("text").mapInArrow(pick, "chunk binary, body binary").distinct()
+    return bodies.groupBy("chunk").count().filter("count > 1").select("chunk")
 
 
 def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -101,30 +125,33 @@ def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
 
 
-def distinct_chunks(texts: DataFrame) -> DataFrame:
-    """``chunk, body, first, several``: each chunk once, its first place, and whether it has another one.
+def find_chunks(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All chunks as :func:`cut_chunks` gives them, and each one once: ``chunk, pairs, first, several``.
 
-    Bodies are compared byte by byte. Should two have one digest, both are left out.
+    ``first`` is its first place, and ``several`` says whether it has another
+    one. Should chunks of different bytes have one digest, they are left out.
     """
+    found = materialize(cut_chunks(texts), "line-chunks")
     place = F.struct("id", "line")
-    by_bytes = cut_chunks(texts, True).groupBy("chunk", "body").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return materialize(by_bytes.select("chunk", "body", "first", (F.col("last") > F.col("first")).alias("several")), "line-chunks")
+    grouped = found.groupBy("chunk").agg(F.any_value("pairs").alias("pairs"), F.min(place).alias("first"), F.max(place).alias("last"))
+    distinct = materialize(grouped.select("chunk", "pairs", "first", (F.col("last") > F.col("first")).alias("several")), "distinct-chunks")
+    unequal = materialize(unequal_chunks(texts, distinct.filter("several").select("chunk")), "unequal-chunks")
+    return found, distinct.join(unequal, "chunk", "left_anti")
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, line, n_lines, first_id, kept`` for each chunk that occurs more than once.
 
     ``first_id`` is the least id that holds the chunk, and ``kept`` marks its
-    first place there. Neighbouring chunks share a line. Texts that are null, empty or of one line, and rows without an
-    id, give no rows; repeated rows count as one document. Other columns are
-    ignored.
+    first place there. Neighbouring chunks share a line. Texts that are null,
+    empty or of one line, and rows without an id, give no rows; repeated rows
+    count as one document. Other columns are ignored.
     """
-    texts = numbered_texts(docs, id_col, text_col)
-    firsts = distinct_chunks(texts).filter("several").select("chunk", "first")
+    found, distinct = find_chunks(numbered_texts(docs, id_col, text_col))
+    here = F.struct("id", "line") == F.col("first")
     return (
-        cut_chunks(texts, False)
-        .join(materialize(firsts, "first-chunks"), "chunk")
-        .select(F.col("id").alias(id_col), "line", "n_lines", F.col("first.id").alias("first_id"), (F.struct("id", "line") == F.col("first")).alias("kept"))
+        found.join(distinct.filter("several").select("chunk", "first"), "chunk")
+        .select(F.col("id").alias(id_col), "line", "n_lines", F.col("first.id").alias("first_id"), here.alias("kept"))
         .distinct()
     )
 
@@ -176,10 +203,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     possible. They overlap, by one line, only where a text joins the ends of two
     passages of two lines. Odd rows are treated as in :func:`repeated_chunks`.
     """
-    texts = numbered_texts(docs, id_col, text_col)
-    distinct = distinct_chunks(texts)
-    several = distinct.select("chunk", "first", "several")
-    pairs = materialize(line_pairs(distinct.select("chunk", "body")).join(several, "chunk"), "line-pairs")
+    chunks_found, distinct = find_chunks(numbered_texts(docs, id_col, text_col))
+    pairs = distinct.select("chunk", "first", "several", F.posexplode("pairs").alias("at", "pair")).filter("pair is not null")
     place = F.struct(F.col("first.id").alias("id"), (F.col("first.line") + F.col("at")).alias("line"))
     firsts = (
         pairs.groupBy("pair")
@@ -189,7 +214,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     known = materialize(pairs.select("chunk", "at", "pair").join(materialize(firsts, "first-pairs"), "pair").drop("pair"), "repeated-pairs")
     found = (
-        cut_chunks(texts, False)
+        chunks_found.select("id", "line", "chunk")
         .join(known, "chunk")
         .select("id", (F.col("line") + F.col("at")).alias("line"), F.col("origin.id").alias("first_id"), F.col("origin.line").alias("first_line"))
         # Of three equal lines, the last two are not another place of the first two.

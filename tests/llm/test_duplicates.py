@@ -273,3 +273,14 @@ def test_chunks_of_a_passage_do_not_depend_on_what_stands_before():
         inside = {s - before for s in starts if s >= before + line_chunks.WINDOW}
         assert inside == {s for s in line_chunks.chunk_starts(passage) if s >= line_chunks.WINDOW}
         assert 25 < len(inside) < 100
+
+
+def test_chunks_of_one_digest_but_other_bytes_stay(documents, spark, monkeypatch):
+    texts = ["a\nb", "c\nd", "a\nb", "e\nf"]
+    repeated = spark.createDataFrame([(line_chunks.digest(t.encode()),) for t in texts[:1]], "chunk binary")
+    assert line_chunks.unequal_chunks(documents(texts), repeated).collect() == []
+    # A digest of the length alone is the same for all of these texts.
+    same_length = lambda data: len(data).to_bytes(16)
+    monkeypatch.setattr(line_chunks, "digest", same_length)
+    repeated = spark.createDataFrame([(same_length(b"a\nb"),)], "chunk binary")
+    assert [bytes(r["chunk"]) for r in line_chunks.unequal_chunks(documents(texts), repeated).collect()] == [same_length(b"a\nb")]
