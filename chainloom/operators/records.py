@@ -2,7 +2,7 @@
 
 Arrival order is the ``ord`` column. Rules that speak of "the first S lines"
 or "lines before the first bad one" become a threshold on ``ord``, found with
-a distributed rank or a global aggregate. The threshold is then an ordinary
+counts of its ranges or a global aggregate. The threshold is then an ordinary
 filter that Parquet can push down.
 """
 
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions import keys as K
-from chainloom.operators.ids import dense_ids
+
+#: Ranges of ``ord`` that one pass counts.
+RANGES = 4096
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_ID = "bad_id"
@@ -118,14 +120,24 @@ def validate_stop(feed: DataFrame, line_col: str = "line") -> DataFrame:
 def resume_threshold(feed: DataFrame, start: int):
     """The ord of the line ranked ``start`` (0-based, by ord); None past the end.
 
-    Only the ord column is ranked, with the distributed dense ranking, so the
-    cost is one narrow range shuffle of longs.
+    Each pass counts the lines in at most ``RANGES`` ranges of ord and goes on
+    inside the one that holds the rank. Nothing is sorted or written.
     """
+    low, high, lines = feed.agg(F.min("ord"), F.max("ord"), F.count("ord")).first()
     if start <= 0:
-        return feed.agg(F.min("ord").alias("m")).first()["m"]
-    ranked = dense_ids(feed.select("ord"), "ord", start=0, id_col="_rank")
-    row = ranked.filter(F.col("_rank") == start).select("ord").first()
-    return None if row is None else row["ord"]
+        return low
+    if start >= lines:
+        return None
+    while low < high:
+        width = (high - low) // RANGES + 1
+        inside = feed.filter(F.col("ord").between(low, high))
+        for place, held in sorted(inside.groupBy(F.expr(f"(ord - ({low})) div {width}L")).count().collect()):
+            if start < held:
+                break
+            start -= held
+        low += place * width
+        high = min(high, low + width - 1)
+    return low
 
 
 def skip_lines(feed: DataFrame, start: int) -> DataFrame:

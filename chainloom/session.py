@@ -44,12 +44,15 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
-    It is ``spark.checkpoint.dir``, or a folder under the session's warehouse
-    where that is unset; executors reach both. ``DataFrame.checkpoint`` needs
+    It is ``spark.checkpoint.dir``. A local session may leave that unset and
+    gets a folder under its warehouse; on a cluster, whose executors may not
+    reach that, it is an error. ``DataFrame.checkpoint`` needs
     the folder too, so the SparkContext is pointed at it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chainloom.functions import grams as G
 from chainloom.operators import chain as CH
 from chainloom.operators import ngrams as NG
+from chainloom.operators import records
 from chainloom.plans import corpus, feed, stored
 
 END = "<END>"
@@ -192,3 +193,11 @@ def test_approximate_jobs_within_their_bounds(spark, small):
     exact_tokens = {r["batch_no"]: r["c"] for r in per_batch.collect()}
     for r in feed.approx_distinct_tokens_per_batch(spark, small).collect():
         assert abs(r["approx_tokens"] - exact_tokens.get(r["batch_no"], 0)) <= 0.05 * max(exact_tokens.get(r["batch_no"], 0), 1)
+
+
+def test_the_resume_point_is_the_ord_of_its_rank(spark, monkeypatch):
+    monkeypatch.setattr(records, "RANGES", 3)
+    ords = [-7, -2, 0, 1, 5, 6, 40, 1000, 10**12]
+    feed = spark.createDataFrame([(n,) for n in reversed(ords)], "ord long")
+    assert [records.resume_threshold(feed, n) for n in (0, 1, 4, 7, 8, 9)] == [-7, -2, 5, 1000, 10**12, None]
+    assert records.resume_threshold(feed.limit(0), 3) is None
