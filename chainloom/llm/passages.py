@@ -9,14 +9,16 @@ paragraph of it, however their lines break.
 Equal paragraphs are one class, known by a 64-bit sum of its word runs. Classes
 are signed with MinHash, and each class of a band is compared with the first one
 of it on their full sets of word runs. With 4 bands of 2 values a pair at a similarity of 0.8
-meets with a chance of 0.98, and a long passage has several paragraphs. The
-first paragraph of each component stays, and the others are joined to the
-passages that are removed.
+meets with a chance of 0.98. The pairs that bands miss meet in what they have in
+common: each class also has keys for the sets that are left without a few of
+its runs (see :func:`common_part_keys`). The first paragraph of each component
+stays, and the others are joined to the passages that are removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -59,12 +61,50 @@ def paragraph_starts(values: np.ndarray, first: np.ndarray, counts: np.ndarray)
     return at[chosen.astype(np.int64)]
 
 
-def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
-    """``doc_id, at, first, stop, id, bands`` for the paragraphs of ``texts`` (``doc_id, text``).
+def differ_in_one_run(width: int, percent: int) -> bool:
+    """Whether paragraphs are linked only if each has one run of ``width`` words at most that the other lacks, given equally many."""
+    runs = WORDS - width + 1
+    return width >= 3 and (runs - 2) * (100 + percent) < 2 * runs * percent
+
+
+def common_part_keys(runs: np.ndarray, plain: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two keys for each paragraph, then further keys and the paragraph of each, so that linked paragraphs share one.
+
+    ``runs`` has the hashes of each paragraph's runs of words, in order. A key
+    stands for a set of runs that two paragraphs may have in common. In a
+    ``plain`` paragraph no words come back, so its runs can only follow each
+    other as they do: one that shares all but one of them lacks the first or
+    the last. Of the few others, every set that holds ``percent`` of the runs is taken.
+    """
+    scrambled = mix(runs)
+    ends = mix(scrambled.sum(axis=1, dtype=np.uint64)[:, None] - scrambled[:, [0, -1]])
+    rest = np.flatnonzero(~plain)
+    sets = np.sort(scrambled[rest], axis=1)
+    new = np.ones(sets.shape, bool)
+    new[:, 1:] = sets[:, 1:] != sets[:, :-1]
+    sizes = new.sum(axis=1)
+    keys, owners = [np.zeros(0, np.uint64)], [rest[:0]]
+    for size in np.unique(sizes):
+        # Smaller sets are linked to equal ones only.
+        if 100 * size < percent * (size + 1):
+            continue
+        own = sizes == size
+        held = sets[own][new[own]].reshape(-1, size)
+        total = held.sum(axis=1, dtype=np.uint64)
+        for fewer in range(size * (100 - percent) // 100 + 1):
+            for gone in combinations(range(size), fewer):
+                keys.append(mix(total - held[:, list(gone)].sum(axis=1, dtype=np.uint64)))
+                owners.append(rest[own])
+    return ends, np.concatenate(keys), np.concatenate(owners)
+
+
+def sign_passages(texts: DataFrame, width: int, percent: int, lower: bool) -> DataFrame:
+    """``doc_id, at, first, stop, id, keys`` for the paragraphs of ``texts`` (``doc_id, text``).
 
     ``at`` numbers a text's paragraphs, ``first`` and ``stop`` are bytes of it. ``id`` is the same for
-    equal sets of runs of ``width`` words.
+    equal sets of runs of ``width`` words, and less for sets of fewer runs. Paragraphs that may be linked share one of ``keys``.
     """
+    exact = differ_in_one_run(width, percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +112,8 @@ def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
             for low, high in chunks(offsets):
                 part, bounds = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
                 opens, closes, words = word_spans(part, bounds)
-                values, runs = shingles(span_hashes(part, opens, closes, lower), words, width)
+                hashes = span_hashes(part, opens, closes, lower)
+                values, runs = shingles(hashes, words, width)
                 counts = np.maximum(np.diff(words) - WORDS + 1, 0)
                 starts = paragraph_starts(values, runs[:-1], counts)
                 if not len(starts):
@@ -80,22 +121,36 @@ def sign_passages(texts: DataFrame, width: int, lower: bool) -> DataFrame:
                 text = np.searchsorted(runs, starts, "right") - 1
                 word = starts - runs[text] + words[text]
                 number = np.arange(len(text)) - np.searchsorted(text, text)
-                sets = np.sort(values[starts[:, None] + np.arange(WORDS - width + 1)], axis=1)
+                in_order = values[starts[:, None] + np.arange(WORDS - width + 1)]
+                sets = np.sort(in_order, axis=1)
                 new = np.ones(sets.shape, bool)
                 new[:, 1:] = sets[:, 1:] != sets[:, :-1]
-                bands = np.zeros((len(starts), BANDS), np.uint64)
+                bands = np.tile(mix(np.arange(BANDS, dtype=np.uint64)), (len(starts), 1))
                 for k, factor in enumerate(_FACTORS):
                     turned = sets * factor
                     bands[:, k // ROWS] = mix(bands[:, k // ROWS] + (turned ^ (turned >> np.uint64(32))).min(axis=1))
                 places = [(opens[word] - bounds[text]).astype(np.int32), (closes[word + WORDS - 1] - bounds[text]).astype(np.int32)]
-                ids = mix(np.where(new, mix(sets), np.uint64(0)).sum(axis=1, dtype=np.uint64)).view(np.int64)
-                lists = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * BANDS, bands.view(np.int64).reshape(-1))
+                ids = mix(np.where(new, mix(sets), np.uint64(0)).sum(axis=1, dtype=np.uint64))
+                # Smaller sets get lesser ids: of all paragraphs with a common part, the first is linked to
+                # every one that is linked to another.
+                size = new.sum(axis=1).astype(np.uint64)
+                small = np.uint64(1 << 63) | (size << np.uint64(58)) | (ids >> np.uint64(6))
+                ids = np.where(size == sets.shape[1], ids >> np.uint64(1), small).view(np.int64)
+                keys, held = bands, np.full(len(starts), BANDS)
+                if exact:
+                    short = shingles(hashes, np.array([0, len(hashes)]), width - 2)[0]
+                    short = np.sort(short[word[:, None] + np.arange(WORDS - width + 3)], axis=1)
+                    ends, more, owners = common_part_keys(in_order, (short[:, 1:] != short[:, :-1]).all(axis=1), percent)
+                    keys = np.concatenate([bands, ends], axis=1)
+                    held = keys.shape[1] + np.bincount(owners, minlength=len(starts))
+                    keys = np.insert(keys.reshape(-1), (owners + 1) * keys.shape[1], more)
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(held)).astype(np.int32), keys.reshape(-1).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(low + text)), *map(pa.array, [number.astype(np.int32), *places, ids]), lists],
-                    ["doc_id", "at", "first", "stop", "id", "bands"],
+                    ["doc_id", "at", "first", "stop", "id", "keys"],
                 )
 
-    return texts.mapInArrow(sign, "doc_id bigint, at int, first int, stop int, id bigint, bands array<bigint>")
+    return texts.mapInArrow(sign, "doc_id bigint, at int, first int, stop int, id bigint, keys array<bigint>")
 
 
 def word_sets(paragraphs: DataFrame, width: int, lower: bool) -> DataFrame:
@@ -125,6 +180,10 @@ def repeated_passages(
     shared passage may be left out. ``component_id`` is the least id of a document that holds a paragraph
     linked to one of the passage, and ``kept`` marks first occurrences.
 
+    No link is missed with runs of three words or more and a ``percent`` that
+    lets paragraphs differ in one run only, such as the standard ones. With
+    others a link is found where its paragraphs agree in a MinHash band.
+
     Texts that are null or have fewer than ``WORDS`` words, and rows without
     an id, give no rows. The passages of a repeated row are the same passages,
     not copies. Other columns are ignored.
@@ -132,18 +191,15 @@ def repeated_passages(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter(
         "doc_id is not null and text is not null"
     )
-    signed = materialize(sign_passages(texts, width, lower), "passages")
+    signed = materialize(sign_passages(texts, width, percent, lower), "passages")
     place = F.struct("doc_id", "first", "stop")
-    keys = signed.select("id", F.posexplode("bands").alias("band", "value"))
-    ties = materialize(
-        sorted_ties(keys.select("id", F.col("value").bitwiseXOR(F.xxhash64("band")).alias("key"))).distinct(), "passage-ties"
-    )
+    ties = materialize(sorted_ties(signed.select("id", F.explode("keys").alias("key"))).distinct(), "passage-ties")
 
     def ends(links: DataFrame) -> DataFrame:
         return links.select(F.col("a").alias("id")).unionAll(links.select(F.col("b").alias("id"))).distinct()
 
     # Most paragraphs are like no other one; they go no further than this.
-    places = materialize(signed.drop("bands").join(ends(ties), "id", "left_semi"), "passage-places")
+    places = materialize(signed.drop("keys").join(ends(ties), "id", "left_semi"), "passage-places")
     discard(signed)
     pairs = ties.filter("a != b")
     heads = materialize(places.groupBy("id").agg(F.min(place).alias("head"), F.count(F.lit(1)).alias("held")), "passage-classes")
