@@ -99,6 +99,17 @@ def test_toxicity_is_learnt_from_the_text(spark, documents):
     assert sum(r["predicted"] == int(r["doc_id"] % 4 == 0) for r in held) >= 0.95 * len(held)
 
 
+def test_every_labelled_document_is_learnt_from(spark):
+    """Over 3,000 toxic texts come before those with the second word in the order of their hashes; all words are made up."""
+    rows = spark.range(18000).withColumn("word", F.when(F.col("id") < 9000, "vileword").when(F.col("id") < 10000, "nastyword").otherwise("fineword"))
+    docs = rows.select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some"), "word", F.concat(F.lit("n"), "id")).alias("text"), F.lit("en").alias("lang"), "word")
+    first = F.xxhash64("text", F.lit(1)) < 0
+    docs = docs.filter((F.col("word") == "fineword") | (first == (F.col("word") == "vileword")))
+    labels = docs.select("doc_id", (F.col("word") != "fineword").cast("int").alias("toxic"))
+    scores = toxicity.score_documents(docs, labels).filter("held_out").join(labels, "doc_id").collect()
+    assert len(scores) > 1000 and all(r["predicted"] == r["toxic"] for r in scores)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (3, 1)], [(0, 0), (5, None)]])
 def test_labels_of_one_kind_reject_nothing(spark, documents, labels):
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
