@@ -12,13 +12,15 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainloom.llm.piece_bpe import MatchCoder
+from chainloom.llm.piece_bpe import TextCoder, slices
 from chainloom.session import new_work_path, shuffle_partitions
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -28,7 +30,7 @@ STRIDE = 128
 BLOCK_TOKENS = 1 << 17
 
 
-class TokenizerCoder(MatchCoder):
+class TokenizerCoder(TextCoder):
     """Encodes texts with a tokenizer file; special tokens' strings are ordinary text."""
 
     def __init__(self, definition: str):
@@ -37,10 +39,21 @@ class TokenizerCoder(MatchCoder):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        super().__init__("<u2")
+        # A token's text has one character for each of its bytes.
+        sizes = [0] * (1 << 16)
+        for token, place in self.tokenizer.get_vocab().items():
+            sizes[place] = len(token)
+        super().__init__("<u2", sizes)
 
-    def encode_matches(self, matches: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch(matches, add_special_tokens=False)]
+    def encode_joined(self, texts: list[str]) -> np.ndarray:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(x.ids for x in encoded), self.kind)
+
+
+@lru_cache(1)
+def tokenizer_coder(definition: str) -> TokenizerCoder:
+    """The coder of a Python worker, which keeps what it remembers from task to task."""
+    return TokenizerCoder(definition)
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
@@ -131,12 +144,11 @@ def encode_in_order(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, at = TokenizerCoder(shared.value), 0
+        coder, at = tokenizer_coder(shared.value), 0
         end = np.array([END_ID], "<u2").tobytes()
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                ids = [coder.encode(x.as_py() or "") + end for x in part.column("text")]
+            for part in slices(batch, 2):
+                ids = [x + end for x in coder.encode(part.column("text"))]
                 sizes = np.array([len(x) // 2 for x in ids])
                 starts = at + np.cumsum(sizes) - sizes
                 at += int(sizes.sum())

@@ -6,7 +6,7 @@ negative rank, so that sentencepiece, which merges the best-scored pair first,
 makes the same merges. The model is a protocol buffer of a few fields and is
 written as such; nothing is trained. Texts are cut by the vocabulary's split
 pattern, each match is encoded by itself, and ids are decoded by the table of
-byte strings.
+byte strings. Words recur, so each is encoded once and then looked up.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 import struct
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +33,16 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encoded matches that a task remembers before it starts anew.
-REMEMBERED = 1 << 18
+#: Encoded units that a worker remembers before it keeps only the latest.
+REMEMBERED = 1 << 20
+#: Most units that are encoded as one text.
+JOINED = 500
+#: Bytes of text that are encoded at a time.
+SLICE_BYTES = 8 << 20
+#: The spaces before which a text is cut; a word follows.
+WORD_SPACE = re.compile(r" (?=\S)")
+#: Found in texts with a space that no word follows, for RE2, whose \s knows ASCII only.
+SPACES = r" (?:[\t-\r\x{85}\p{Z}]|\z)"
 #: A character for each byte: none is a space or changed by normalisation.
 FIRST_CHARACTER = 0x4E00
 
@@ -68,7 +79,7 @@ def spell(data: bytes) -> str:
 _SPELLING = {byte: FIRST_CHARACTER + byte for byte in range(256)}
 
 
-def piece_model(pieces: list[bytes]) -> bytes:
+def piece_model(pieces: Sequence[bytes]) -> bytes:
     """A serialised sentencepiece BPE model with the id of each piece its rank.
 
     Fields of a model: 1 pieces (1 text, 2 score, 3 kind), 2 training settings
@@ -84,50 +95,106 @@ def piece_model(pieces: list[bytes]) -> bytes:
     return b"".join(entries) + unknown + _block(2, training) + _block(3, normalising)
 
 
-class MatchCoder:
-    """Encodes texts match by match of the split pattern, remembering what it has encoded.
+class TextCoder:
+    """Encodes texts unit by unit, remembering what it has encoded.
 
-    Ids come as the bytes of little-endian integers of ``kind``.
+    A unit goes from a space that a word follows to the next such space. The split
+    pattern always cuts there, so a unit has the same ids in every text, and units that
+    are encoded together come apart again by the sizes of their bytes. Ids are unsigned integers of
+    ``kind``; ``sizes`` has the number of bytes that each stands for.
     """
 
-    def __init__(self, kind: str):
+    def __init__(self, kind: str, sizes: Sequence[int]):
         self.kind = kind
-        self.matches = regex.compile(PATTERN).findall
+        self.sizes = np.array(sizes, np.int64)
         self.known: dict[str, bytes] = {}
 
-    def encode_matches(self, matches: list[str]) -> list[list[int]]:
+    def encode_joined(self, texts: list[str]) -> np.ndarray:
+        """The ids of all ``texts``, one text after the other."""
         raise NotImplementedError
 
-    def encode(self, text: str) -> bytes:
-        found = self.matches(text)
-        new = [x for x in set(found) if x not in self.known]
+    def learn(self, units: list[str]) -> None:
+        # A unit without a space before its word may only begin a text.
+        alone = [x for x in units if not WORD_SPACE.match(x)]
+        words = [x for x in units if WORD_SPACE.match(x)]
+        units = alone + words
+        ids = self.encode_joined(alone + ["".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]).astype(self.kind)
+        ends = np.cumsum(pc.binary_length(pa.array(units, pa.string()).cast(pa.binary())).to_numpy())
+        reached = np.append(0, np.cumsum(self.sizes[ids]))
+        places = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[places] != ends).any():
+            raise ValueError("the ids do not stand for the bytes of the text")
+        flat, width = ids.tobytes(), ids.itemsize
+        places = (places * width).tolist()
+        self.known.update((x, flat[low:high]) for x, low, high in zip(units, [0, *places], places))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as the bytes of little-endian integers; a null text has none."""
+        if not len(texts):
+            return []
+        texts = texts.fill_null("")
+        # Most texts have single spaces only, and are cut at each.
+        spaced = pc.match_substring_regex(texts, SPACES)
+        plain = pc.split_pattern(texts.filter(pc.invert(spaced)), " ")
+        other = pa.array([WORD_SPACE.split(x) for x in texts.filter(spaced).to_pylist()], plain.type)
+        lists = pa.concat_arrays([plain, other])
+        bounds = lists.offsets.to_numpy()
+        units = lists.values.dictionary_encode()
+        starts = lists.values.take(pa.array(bounds[:-1])).to_pylist()
+        words = [" " + x for x in units.dictionary.to_pylist()] + starts
+        new = [x for x in dict.fromkeys(words) if x and x not in self.known]
         if new:
-            ids = self.encode_matches(new)
-            flat = np.fromiter(chain.from_iterable(ids), self.kind).tobytes()
-            ends = list(accumulate(map(len, ids), initial=0))
-            width = np.dtype(self.kind).itemsize
-            self.known.update((x, flat[width * a : width * b]) for x, a, b in zip(new, ends, ends[1:]))
-        out = b"".join(map(self.known.__getitem__, found))
+            self.learn(new)
+        self.known[""] = b""
+        places = units.indices.to_numpy().copy()
+        places[bounds[:-1]] = len(words) - len(starts) + np.arange(len(starts))
+        ids = pa.array([self.known[x] for x in words], pa.large_binary()).take(pa.array(places))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1][bounds].tolist()
+        flat = memoryview(ids.buffers()[2] or b"")
+        out = [bytes(flat[low:high]) for low, high in zip(ends, ends[1:])]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        return out
+            self.known = {x: self.known[x] for x in words}
+        order = np.argsort(spaced.to_numpy(zero_copy_only=False), kind="stable")
+        return [out[i] for i in np.argsort(order).tolist()]
+
+
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``SLICE_BYTES`` of text each, or one longer text."""
+    size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]) if high > low)
 
 
-class PieceCoder(MatchCoder):
+class PieceCoder(TextCoder):
     """Encodes texts with a sentencepiece model of the pieces, and decodes ids."""
 
-    def __init__(self, pieces: list[bytes]):
+    def __init__(self, pieces: Sequence[bytes]):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(pieces))
-        self.pieces = pieces
-        super().__init__("<u4")
+        self.matches = regex.compile(PATTERN).findall
+        self.pieces = pa.array(pieces, pa.large_binary())
+        super().__init__("<u4", list(map(len, pieces)))
+
+    def encode_joined(self, texts: list[str]) -> np.ndarray:
+        matches = pa.array(list(chain.from_iterable(map(self.matches, texts))), pa.string()).dictionary_encode()
+        ids = self.model.encode([spell(x.encode()) for x in matches.dictionary.to_pylist()], num_threads=1)
+        return pa.array(ids, pa.large_list(pa.uint32())).take(matches.indices).flatten().to_numpy()
+
+    def decode(self, ids: list[bytes]) -> list[memoryview]:
+        """The bytes that the ids of each text stand for."""
+        found = self.pieces.take(pa.array(np.frombuffer(b"".join(ids), self.kind)))
+        bounds = np.cumsum([0, *map(len, ids)]) // 4
+        ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1][bounds].tolist() if len(found) else [0] * len(bounds)
+        flat = memoryview(found.buffers()[2] or b"")
+        return [flat[low:high] for low, high in zip(ends, ends[1:])]
 
-    def encode_matches(self, matches: list[str]) -> list[list[int]]:
-        return self.model.encode([spell(x.encode()) for x in matches], num_threads=1)
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+@lru_cache(1)
+def piece_coder(pieces: tuple[bytes, ...]) -> PieceCoder:
+    """The coder of a Python worker, which keeps what it remembers from task to task."""
+    return PieceCoder(pieces)
 
 
 def read_rank_file(tokenizer_dir: str | None = None, name: str = RANK_FILE) -> list[bytes]:
@@ -146,25 +213,20 @@ def encode_documents(
     decoded from them. A null text counts as empty, which has no ids. Repeated
     rows give repeated results. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(shared.value)
+        coder = piece_coder(shared.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                counts, digests, decoded, kept = [], [], [], []
-                for text in part.column(1):
-                    ids = coder.encode(text.as_py() or "")
-                    counts.append(len(ids) // 4)
-                    digests.append(hashlib.sha256(ids).hexdigest())
-                    decoded.append(hashlib.sha256(coder.decode(ids)).hexdigest())
-                    if with_ids:
-                        kept.append(ids)
+            for part in slices(batch, 1):
+                ids = coder.encode(part.column(1))
+                counts = [len(x) // 4 for x in ids]
+                digests = [hashlib.sha256(x).hexdigest() for x in ids]
+                decoded = [hashlib.sha256(x).hexdigest() for x in coder.decode(ids)]
                 columns = [part.column(0), pa.array(counts, pa.int64()), pa.array(digests), pa.array(decoded)]
                 names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
                 if with_ids:
-                    columns, names = [*columns, pa.array(kept, pa.binary())], [*names, "ids"]
+                    columns, names = [*columns, pa.array(ids, pa.binary())], [*names, "ids"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,23 @@ def test_pieces_encode_as_the_rank_file_says(documents):
     assert piece_bpe.encode_documents(documents([]), pieces).collect() == []
 
 
+@pytest.mark.parametrize("kind", ["pieces", "tokenizer"])
+def test_words_are_encoded_once_and_have_the_same_ids_everywhere(kind):
+    # Texts are made up: words, signs and white space of all kinds in any order.
+    rng = random.Random(5)
+    parts = [" ", " ", "  ", "\n", "\t", "\x85", "\x1c", "\u00a0", "\u3000", "the", "a", "'s", ",", "42", "\u00e9", "\U0001f600", "<s>"]
+    texts = ["a ", "a  ", "\n ", " a", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000))]
+    if kind == "pieces":
+        coder = piece_bpe.PieceCoder(piece_bpe.read_rank_file())
+        assert [bytes(x) for x in coder.decode(coder.encode(pa.array(texts)))] == [x.encode() for x in texts]
+    else:
+        coder = huffman.TokenizerCoder(huffman.read_tokenizer())
+        whole = coder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert coder.encode(pa.array(texts)) == [np.array(x.ids, "<u2").tobytes() for x in whole]
+    coder.encode_joined = None
+    assert b"".join(coder.encode(pa.array([None, *reversed(texts)]))) == b"".join(reversed(coder.encode(pa.array(texts))))
+
+
 def test_code_lengths_are_limited_and_fill_the_code_space():
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89])
     lengths = huffman.code_lengths(counts)
