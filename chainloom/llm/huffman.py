@@ -27,7 +27,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 MOST_BITS = 20
 STRIDE = 128
-BLOCK_TOKENS = 1 << 17
+BLOCK_TOKENS = 1 << 18
 
 
 class TokenizerCoder(TextCoder):

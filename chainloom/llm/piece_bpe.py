@@ -39,6 +39,8 @@ REMEMBERED = 1 << 20
 JOINED = 500
 #: Bytes of text that are encoded at a time.
 SLICE_BYTES = 8 << 20
+#: Signs that often follow a word at once.
+SIGNS = frozenset(",.;:!?")
 #: The spaces before which a text is cut; a word follows.
 WORD_SPACE = re.compile(r" (?=\S)")
 #: Found in texts with a space that no word follows, for RE2, whose \s knows ASCII only.
@@ -114,6 +116,17 @@ class TextCoder:
         raise NotImplementedError
 
     def learn(self, units: list[str]) -> None:
+        """Encode units that are not known yet, each word without the sign behind it, where the pattern cuts as well."""
+        signed = [x for x in units if x[-1] in SIGNS and x[-2:-1].isalpha()]
+        parts = {x for x in units if x[-1] not in SIGNS or not x[-2:-1].isalpha()}
+        parts.update(x[:-1] for x in signed)
+        parts.update(x[-1] for x in signed)
+        self.learn_whole([x for x in parts if x not in self.known])
+        self.known.update((x, self.known[x[:-1]] + self.known[x[-1]]) for x in signed)
+
+    def learn_whole(self, units: list[str]) -> None:
+        if not units:
+            return
         # A unit without a space before its word may only begin a text.
         alone = [x for x in units if not WORD_SPACE.match(x)]
         words = [x for x in units if WORD_SPACE.match(x)]
@@ -141,7 +154,7 @@ class TextCoder:
         bounds = lists.offsets.to_numpy()
         units = lists.values.dictionary_encode()
         starts = lists.values.take(pa.array(bounds[:-1])).to_pylist()
-        words = [" " + x for x in units.dictionary.to_pylist()] + starts
+        words = pc.binary_join_element_wise("", units.dictionary, " ").to_pylist() + starts
         new = [x for x in dict.fromkeys(words) if x and x not in self.known]
         if new:
             self.learn(new)
