@@ -263,6 +263,7 @@ def store_documents(docs: DataFrame, definition: str, path: str, id_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     held = new_work_path(docs.sparkSession, "token-ids")
-    encode_in_order(texts, definition).write.option("compression", "zstd").parquet(held)
+    # Ids of whole documents hardly recur, so a dictionary of them would be built in vain.
+    encode_in_order(texts, definition).write.options(**{"compression": "lz4_raw", "parquet.enable.dictionary": "false"}).parquet(held)
     encoded = docs.sparkSession.read.parquet(held)
     write_blocks(encoded, count_ids(encoded, 1 << 16), path)

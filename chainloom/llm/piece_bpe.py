@@ -38,7 +38,7 @@ REMEMBERED = 1 << 20
 #: Most units that are encoded as one text.
 JOINED = 500
 #: Bytes of text that are encoded at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 #: Signs that often follow a word at once.
 SIGNS = frozenset(",.;:!?")
 #: The spaces before which a text is cut; a word follows.
@@ -118,9 +118,7 @@ class TextCoder:
     def learn(self, units: list[str]) -> None:
         """Encode units that are not known yet, each word without the sign behind it, where the pattern cuts as well."""
         signed = [x for x in units if x[-1] in SIGNS and x[-2:-1].isalpha()]
-        parts = {x for x in units if x[-1] not in SIGNS or not x[-2:-1].isalpha()}
-        parts.update(x[:-1] for x in signed)
-        parts.update(x[-1] for x in signed)
+        parts = set(units).difference(signed).union([x[:-1] for x in signed], SIGNS)
         self.learn_whole([x for x in parts if x not in self.known])
         self.known.update((x, self.known[x[:-1]] + self.known[x[-1]]) for x in signed)
 
