@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainloom.functions import grams as G
 from chainloom.functions.text import END
@@ -33,6 +35,12 @@ from chainloom.sources.store import Model
 from chainloom.sources.tables import spread
 
 
+#: Grams beyond which they are sorted and linked in pieces, one after the other.
+PIECE_ROWS = 1 << 22
+#: Most pieces that grams are sorted in. Each one reads all of them.
+SORT_PIECES = 4
+
+
 @dataclass(frozen=True)
 class ModeSpec:
     """What one load mode trains and stores."""
@@ -107,9 +115,12 @@ def new_vocabulary(token: DataFrame, records: DataFrame, bounds: NG.OrderBounds)
 
 @dataclass
 class FoldResult:
-    """Tables a fold changed, ready to publish, and the intermediate tables that they are read from."""
+    """Tables a fold changed, ready to publish, and the intermediate tables that they are read from.
 
-    changed: dict[str, DataFrame]
+    A table in several pieces is a list of them.
+    """
+
+    changed: dict[str, DataFrame | list[DataFrame]]
     written: list[DataFrame]
 
     def release(self) -> None:
@@ -165,20 +176,39 @@ def number_grams(
     greatest = own if greatest is None else greatest
     # Written first: to sort by range takes two passes, and the counts' shuffle files can go.
     merged = materialize(merged.withColumn("is_new", F.col("seq").isNull()), "merged-grams")
-    placed = dense_ids(
-        merged,
-        ["is_new", "seq", "first"],
-        start=(greatest or 0) + 1 - held,
-        id_col="_place",
-        drop=["first"],
-        written=written,
-    )
+    start, placed = (greatest or 0) + 1 - held, []
+    for piece in sort_pieces(merged):
+        tables: list[DataFrame] = []
+        placed.append(dense_ids(piece, ["is_new", "seq", "first"], start=start, id_col="_place", drop=["first"], written=tables))
+        start += tables[0].count()
+        if written is not None:
+            written.extend(tables)
     discard(merged)
-    return placed.withColumn("seq", F.coalesce("seq", "_place")).drop("_place")
+    return reduce(DataFrame.unionByName, placed).withColumn("seq", F.coalesce("seq", "_place")).drop("_place")
+
+
+def sort_pieces(merged: DataFrame) -> list[DataFrame]:
+    """``merged`` in consecutive pieces by ``is_new, seq, first``, of about equal size.
+
+    A sort takes as much disk as its rows. Sorted one after the other, only one piece takes it at a time.
+    """
+    first = merged.schema["first"].dataType
+    leading = F.col("first")[first.names[0]] if isinstance(first, StructType) else F.col("first")
+    place = F.coalesce("seq", leading, F.lit(-(1 << 63)))
+    pieces = []
+    for is_new, rows in sorted(merged.groupBy("is_new").count().collect()):
+        part = merged.filter(F.col("is_new") == is_new)
+        number = min(SORT_PIECES, -(-rows // PIECE_ROWS))
+        shares = [i / number for i in range(1, number)]
+        cuts = sorted(set(part.agg(F.percentile_approx(place, shares)).first()[0])) if shares else []
+        for low, high in zip([None, *cuts], [*cuts, None]):
+            above = F.lit(True) if low is None else place > low
+            pieces.append(part.filter(above if high is None else above & (place <= high)))
+    return pieces if len(pieces) > 2 else [merged]
 
 
 def _train_grams(model: Model, changes: Changes, spec: ModeSpec, token_all: DataFrame, written: list[DataFrame]):
-    """The new node table and counter increments for the chain branches."""
+    """The new node table, in pieces, and counter increments for the chain branches."""
     counts = changes.grams
     if spec.closed_vocab:
         counts = NG.keep_known_grams(counts, model.token, changes.max_n)
@@ -187,28 +217,39 @@ def _train_grams(model: Model, changes: Changes, spec: ModeSpec, token_all: Data
     touched = grams.filter("add > 0")
     # Every prefix of a gram in the batch is itself in the batch, so parents
     # are looked up among the batch's grams only, never the whole model.
-    parents = touched.filter(F.col("n") < changes.max_n).select("dir", F.col("key").alias("_prefix"), F.col("seq").alias("par"))
+    parents = touched.filter(F.col("n") < changes.max_n).select("dir", "n", F.col("key").alias("_prefix"), F.col("seq").alias("par"))
     fresh = grams.filter("is_new").select("dir", "n", "key", "seq", F.col("add").alias("myval"))
-    longer = (
-        fresh.filter("n > 1")
-        .select("dir", "n", G.key_prefix(F.col("key"), F.col("n")).alias("_prefix"), G.key_last(F.col("key")).alias("_last"), "seq", "myval")
-        .join(parents, ["dir", "_prefix"], "left")
-        .select("dir", "n", F.concat("_prefix", F.lit(G.SEP), "_last").alias("key"), "seq", "par", "myval", "_last")
-    )
-    single = fresh.filter("n = 1").select("dir", "n", "key", "seq", F.col("dir").cast("long").alias("par"), "myval", F.col("key").alias("_last"))
     tokens_by_text = token_all.select(F.col("ttext").alias("_last"), F.col("seq").alias("tok"))
-    new_nodes = (
-        single.unionByName(longer)
-        .join(tokens_by_text, "_last", "left")
-        .select("dir", "n", "key", "seq", "par", "tok", "myval", F.lit(0).cast("long").alias("sumval"))
-    )
+
+    def with_tokens(nodes: DataFrame) -> DataFrame:
+        return nodes.join(tokens_by_text, "_last", "left").select(
+            "dir", "n", "key", "seq", "par", "tok", "myval", F.lit(0).cast("long").alias("sumval")
+        )
+
+    def with_parents(longer: DataFrame, parents: DataFrame) -> DataFrame:
+        return (
+            longer.select("dir", "n", G.key_prefix(F.col("key"), F.col("n")).alias("_prefix"), G.key_last(F.col("key")).alias("_last"), "seq", "myval")
+            .join(parents.drop("n"), ["dir", "_prefix"], "left")
+            .select("dir", "n", F.concat("_prefix", F.lit(G.SEP), "_last").alias("key"), "seq", "par", "myval", "_last")
+        )
+
+    single = fresh.filter("n = 1").select("dir", "n", "key", "seq", F.col("dir").cast("long").alias("par"), "myval", F.col("key").alias("_last"))
     kept = grams.filter("not is_new").select(
         "dir", "n", "key", "seq", "par", "tok", (F.col("old") + F.col("add")).alias("myval"), "sumval"
     )
     ends = touched.groupBy(G.key_last(F.col("key")).alias("ttext")).agg(
         F.sum("add").alias("_radd"), F.count_if("is_new").alias("_nadd")
     )
-    return kept.unionByName(new_nodes), ends
+    if sum(table.count() for table in written) <= PIECE_ROWS:
+        return [kept.unionByName(with_tokens(single.unionByName(with_parents(fresh.filter("n > 1"), parents))))], ends
+    # Both sides of the look-up are shuffled whole, so each direction and length has its own, after the one before is written.
+    ways = [way for way, wanted in ((1, spec.forward), (-1, spec.reverse)) if wanted]
+    longer = [
+        with_tokens(with_parents(fresh.filter(f"dir = {way} and n = {n}"), parents.filter(f"dir = {way} and n = {n - 1}")))
+        for way in ways
+        for n in range(2, changes.max_n + 1)
+    ]
+    return [kept.unionByName(with_tokens(single)), *longer], ends
 
 
 def last_posts(valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -298,13 +339,14 @@ def apply_changes(model: Model, changes: Changes, mode: int) -> FoldResult:
     A changed ``grams`` table holds every node, so it serves as the node table too.
     """
     written: list[DataFrame] = []
-    changed: dict[str, DataFrame] = {}
+    changed: dict[str, DataFrame | list[DataFrame]] = {}
     token_all = model.token
     if changes.tokens is not None:
         token_all = model.token.unionByName(new_tokens(model.token, changes.tokens, written))
     if changes.grams is not None:
-        changed["grams"], ends = _train_grams(model, changes, MODES[mode], token_all, written)
-        changed["node"] = changed["grams"].select("seq", "par", "tok", "myval", "sumval")
+        pieces, ends = _train_grams(model, changes, MODES[mode], token_all, written)
+        changed["grams"] = pieces
+        changed["node"] = [piece.select("seq", "par", "tok", "myval", "sumval") for piece in pieces]
         token_all = token_all.join(ends, "ttext", "left").select(
             "seq",
             "ttext",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chainloom.functions import grams as G
 from chainloom.operators import index as IX
 from chainloom.operators import language_model as LM
+from chainloom.operators import model as M
 from chainloom.operators import ngrams as NG
 from chainloom.operators import records as R
 from chainloom.operators import texts as TX
@@ -203,3 +204,27 @@ def test_probabilities_sum_to_one_and_arpa_text_reads_back(spark):
     read = {tuple(r["key"].split(G.SEP)): r for r in LM.read_arpa(spark, path).collect()}
     assert read.keys() == found.keys()
     assert all(abs(read[g]["prob"] - found[g]["prob"]) < 1e-9 and (read[g]["backoff"] is None) == (found[g]["backoff"] is None) for g in found)
+
+
+def test_a_load_in_pieces_gives_the_same_model(spark, model, monkeypatch):
+    """Sorted and linked piece by piece, new grams get the ids and parents that one pass gives them."""
+    records = R.keyed_records(lines(spark, seed=5))
+
+    def load():
+        result = fold(model, records, 7)
+        pieces = len(result.changed["grams"])
+        after = new_store(spark).publish(model, result.changed, "more")
+        result.release()
+        return pieces, sorted(map(tuple, after.node.collect())), sorted(map(tuple, after.token.collect()))
+
+    whole = load()
+    monkeypatch.setattr(M, "PIECE_ROWS", 50)
+    assert len(M.sort_pieces(merged_grams(spark))) == 1 + M.SORT_PIECES
+    pieces = load()
+    assert whole[0] == 1 and pieces[0] == 7
+    assert pieces[1:] == whole[1:]
+
+
+def merged_grams(spark):
+    """40 stored grams and 1,000 new ones."""
+    return spark.range(1040).selectExpr("id >= 40 as is_new", "if(id < 40, id, null) as seq", "if(id < 40, null, struct(id as ord, 0L as rest)) as first")
